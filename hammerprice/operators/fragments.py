@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from hammerprice.operators.extract import listing_fields
 from hammerprice.schemas import FRAGMENT_COLUMNS
+from hammerprice.session import materialize
 
 # Element paths of the fragments below the page's content root, /html/body/div/div[2].
 ROOT_PATH = "html/body/div/div[2]"
@@ -159,12 +160,12 @@ def listings_from_pages(pages: DataFrame, legacy: bool = False,
                         materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(listing rows of complete pages, rejects naming the first missing fragment).
 
-    With ``materialize`` the fragment table is checkpointed first, so the
+    With ``materialize`` the fragment table is written once first, so the
     Python parse runs once when both outputs are used.
     """
     cut = extract_page_fragments(pages)
     if materialize:
-        cut = cut.checkpoint()
+        cut = materialize(cut, "page-fragments")
     accepted = cut.where(F.col("complete")).select("fetch_id", "url", *listing_fields(cut, legacy))
     rejected = cut.where(~F.col("complete")).select(
         F.lit("page").alias("stage"), F.col("url").alias("item"), first_missing_fragment().alias("reason"),

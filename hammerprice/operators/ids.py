@@ -5,8 +5,8 @@ each row's index inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the upper bits, row index
 in the lower 33). The per-partition row counts form a table with one row per
 partition, whose running totals give each partition's offset. That small
-table is broadcast back. The tagged rows are checkpointed first so the
-partition assignment cannot change between the two uses.
+table is broadcast back. The tagged rows are written to the shared folder
+first, so the partition assignment cannot change between the two uses.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hammerprice.session import materialize
+
 _ROW_BITS = 33
 
 
@@ -28,8 +30,8 @@ def consecutive_ids(rows: DataFrame, order: list[str], base: Column, id_col: str
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
-        .checkpoint()
     )
+    tagged = materialize(tagged, "numbered-rows")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
