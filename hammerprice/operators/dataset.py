@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hammerprice.operators.market import DEFAULT_AS_OF, DEFAULT_START, daily_market_index, join_market_by_date
+from hammerprice.operators.market import DEFAULT_AS_OF, DEFAULT_START, daily_market_index, with_market_level
 
 VARIANTS = ("with_market", "without_market")
 VALUATION_VALUES = ["market_value_mean", "market_value_std", "count", "count_over_days"]
@@ -86,8 +86,7 @@ def clean_feature_rows(spark, listings: DataFrame, valuations: DataFrame, quotes
                              "count_over_days")
     rows = picked.select("id", "valuation_id").join(listings.select(*cols, "date"), "id").join(vals, "valuation_id")
     daily = daily_market_index(spark, quotes, start, as_of)
-    levels = join_market_by_date(rows.select("id", "date"), daily, start, as_of).select("id", "adj_close")
-    return _clean(rows.join(levels, "id"), variant)
+    return _clean(with_market_level(rows, daily, start, as_of), variant)
 
 
 def training_set(spark, listings: DataFrame, valuations: DataFrame, quotes: DataFrame, variant: str,

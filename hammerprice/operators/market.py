@@ -121,11 +121,20 @@ def _maybe_broadcast(daily: DataFrame, start, as_of) -> DataFrame:
     return F.broadcast(daily) if calendar_days(start, as_of) <= MAX_BROADCAST_DAYS else daily
 
 
+def with_market_level(rows: DataFrame, daily: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """rows plus ``sale_date`` (parsed from ``date``) and that day's filled adjusted close.
+
+    The day-sized series is broadcast, so the rows keep their partitioning and
+    are not shuffled.
+    """
+    levels = daily.select(F.col("date").alias("sale_date"), "adj_close")
+    dated = rows.withColumn("sale_date", parse_sale_date(F.col("date")))
+    return dated.join(_maybe_broadcast(levels, start, as_of), "sale_date", "left")
+
+
 def join_market_by_date(listings: DataFrame, daily: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each listing with its sale date and that day's filled adjusted close."""
-    levels = daily.select(F.col("date").alias("sale_date"), "adj_close")
-    dated = listings.select("id", parse_sale_date(F.col("date")).alias("sale_date"))
-    return dated.join(_maybe_broadcast(levels, start, as_of), "sale_date", "left").select("id", "sale_date", "adj_close")
+    return with_market_level(listings.select("id", "date"), daily, start, as_of).select("id", "sale_date", "adj_close")
 
 
 def snapshot_level(quotes: DataFrame, as_of=DEFAULT_AS_OF, legacy: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ an encoder.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hammerprice.operators.features import LABEL, encoding_stages
+from hammerprice.operators.features import LABEL, encoding_pipeline, encoding_stages
 
 TEST_SHARE = 0.2
 DEFAULT_FOLDS = 5
@@ -26,6 +27,9 @@ DEFAULT_DRAWS = 5
 LEARNING_RATE_BOUNDS = (0.01, 0.1)
 DEPTH_BOUNDS = (3, 15)
 TREE_BOUNDS = (10, 100)
+# Candidate fits submitted to the cluster at once. Each fit is its own sequence of
+# Spark jobs, so concurrent fits keep executors busy between one fit's small jobs.
+DEFAULT_PARALLELISM = 8
 _UNIT = 1 << 40
 
 
@@ -87,23 +91,42 @@ def draw_grid(seed: int, draws: int = DEFAULT_DRAWS, lr_bounds=LEARNING_RATE_BOU
 
 
 def tune_price_model(train: DataFrame, variant: str, seed: int, draws: int = DEFAULT_DRAWS,
-                     folds: int = DEFAULT_FOLDS, **bounds) -> tuple[list[tuple[BoostParams, float]], PipelineModel]:
+                     folds: int = DEFAULT_FOLDS, parallelism: int = DEFAULT_PARALLELISM,
+                     **bounds) -> tuple[list[tuple[BoostParams, float]], PipelineModel]:
     """Score every candidate by mean fold RMSE; refit the rank-1 candidate on all train rows.
 
-    Repeated candidates are fitted once and reported once per repeat. Each fold
-    fits the whole pipeline on the other folds; the rows are cached once.
+    The encoders do not depend on the boosting parameters, so each fold's
+    encoders are fitted once on that fold's training part and its encoded rows
+    are cached; every candidate then fits only the boosted trees on them, which
+    gives the same model as fitting the whole pipeline per candidate. Repeated
+    candidates are fitted once and reported once per repeat. Candidate-fold fits
+    run ``parallelism`` at a time.
     """
     grid = draw_grid(seed, draws, **bounds)
+    candidates = list(dict.fromkeys(grid))
     data = train.cache()
-    scores: dict[BoostParams, float] = {}
-    for params in dict.fromkeys(grid):
-        fold_rmse = []
-        for k in range(folds):
-            fit_rows = data.where(F.col("fold") != k)
-            held = data.where(F.col("fold") == k)
-            model = fit_price_model(fit_rows, variant, params, seed)
-            fold_rmse.append(evaluate_rmse(model.transform(held)))
-        scores[params] = float(np.mean(fold_rmse))
+    encoded = []
+    for k in range(folds):
+        fit_part = data.where(F.col("fold") != k)
+        encoders = encoding_pipeline(variant).fit(fit_part)
+        encoded.append((encoders.transform(fit_part).select("features", LABEL).cache(),
+                        encoders.transform(data.where(F.col("fold") == k)).select("features", LABEL).cache()))
+
+    def fold_rmse(task: tuple[BoostParams, int]) -> float:
+        params, k = task
+        fit_rows, held = encoded[k]
+        return evaluate_rmse(booster(params, seed).fit(fit_rows).transform(held))
+
+    tasks = list(itertools.product(candidates, range(folds)))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        fold_scores = list(pool.map(fold_rmse, tasks))
+    for fit_rows, held in encoded:
+        fit_rows.unpersist()
+        held.unpersist()
+    per_candidate: dict[BoostParams, list[float]] = {}
+    for (params, _), value in zip(tasks, fold_scores):
+        per_candidate.setdefault(params, []).append(value)
+    scores = {p: float(np.mean(v)) for p, v in per_candidate.items()}
     results = [(p, scores[p]) for p in grid]
     best = sorted(scores, key=lambda p: (scores[p], p.num_trees, p.max_depth, p.learning_rate))[0]
     final = fit_price_model(data, variant, best, seed)
