@@ -104,14 +104,23 @@ class SmoothedTargetEncoderModel(Model, _EncoderParams, DefaultParamsReadable, D
         return out
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Left-join each fitted category table, broadcast: a hash lookup per row.
+
+        The tables hold one row per fitted category, already held by this
+        model, so their size is bounded by the categories, not by the rows.
+        Unseen and NULL categories get the global mean.
+        """
         g = F.lit(self.getOrDefault(self.globalMean))
-        cols = {}
-        for c, out, cats, encs in zip(self.getInputCols(), self.getOutputCols(),
-                                      self.getOrDefault(self.categories), self.getOrDefault(self.encodings)):
-            table = F.create_map(*[x for cat, e in zip(cats, encs) for x in (F.lit(cat), F.lit(float(e)))]) \
-                if cats else F.create_map().cast("map<string,double>")
-            cols[out] = F.coalesce(F.try_element_at(table, F.col(c)), g)
-        return dataset.withColumns(cols)
+        spark = dataset.sparkSession
+        out = dataset
+        for c, target, cats, encs in zip(self.getInputCols(), self.getOutputCols(),
+                                         self.getOrDefault(self.categories), self.getOrDefault(self.encodings)):
+            key, value = f"_{target}_category", f"_{target}_value"
+            table = spark.createDataFrame([(cat, float(e)) for cat, e in zip(cats, encs)],
+                                          f"`{key}` string, `{value}` double")
+            out = (out.join(F.broadcast(table), F.col(c) == F.col(key), "left")
+                   .withColumn(target, F.coalesce(F.col(value), g)).drop(key, value))
+        return out
 
 
 class SmoothedTargetEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):

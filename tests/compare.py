@@ -43,3 +43,18 @@ def normalized(rows) -> list[tuple]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
+def mismatched_rows(expected, got) -> list[tuple]:
+    """Pairs of differing rows after sorting both sides; floats match within summation noise."""
+    exp, act = normalized(expected), normalized(got)
+    if len(exp) != len(act):
+        return [("row count", len(act), len(exp))]
+    return [(a, b) for a, b in zip(act, exp)
+            if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b))]
