@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hammerprice.operators import extract
 from hammerprice.operators import fragments as page_fragments
-from hammerprice.sources.tables import read_table
+from hammerprice.sources.tables import read_table, spread
 
 
 def _fragments(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "listing_fragments")
+    return spread(read_table(spark, folder, "listing_fragments"))
 
 
 def parse_listings(spark: SparkSession, folder: str, legacy: bool = False) -> DataFrame:
@@ -74,14 +74,14 @@ def extract_auction_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_page_fragments(spark: SparkSession, folder: str) -> DataFrame:
-    return page_fragments.extract_page_fragments(read_table(spark, folder, "listing_pages"))
+    return page_fragments.extract_page_fragments(spread(read_table(spark, folder, "listing_pages")))
 
 
 def listings_from_pages(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _ = page_fragments.listings_from_pages(read_table(spark, folder, "listing_pages"))
+    accepted, _ = page_fragments.listings_from_pages(spread(read_table(spark, folder, "listing_pages")))
     return accepted
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    _, rejected = page_fragments.listings_from_pages(read_table(spark, folder, "listing_pages"))
+    _, rejected = page_fragments.listings_from_pages(spread(read_table(spark, folder, "listing_pages")))
     return rejected

@@ -11,7 +11,7 @@ from hammerprice.plans import nightly
 from hammerprice.schemas import VALUATION_COLUMNS
 from hammerprice.session import scratch_path
 from hammerprice.sources.store import TableStore
-from hammerprice.sources.tables import read_table
+from hammerprice.sources.tables import read_table, spread
 
 
 def extract_listing_urls(spark: SparkSession, folder: str, base_url: str = ingest.DEFAULT_BASE_URL) -> DataFrame:
@@ -51,15 +51,15 @@ def valuation_lookback(spark: SparkSession, folder: str, as_of=market.DEFAULT_AS
 
 
 def valuation_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.valuation_rate(read_table(spark, folder, "valuation_responses"))
+    return valuation.valuation_rate(spread(read_table(spark, folder, "valuation_responses")))
 
 
 def load_valuations(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.load_valuations(read_table(spark, folder, "valuation_responses"))
+    return valuation.load_valuations(spread(read_table(spark, folder, "valuation_responses")))
 
 
 def valuation_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.valuation_rejects(read_table(spark, folder, "valuation_responses"))
+    return valuation.valuation_rejects(spread(read_table(spark, folder, "valuation_responses")))
 
 
 def append_valuations(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
