@@ -11,9 +11,18 @@ VALUATION_KEYS = ["vin", "mean", "stdev", "count"]
 _VALUATION_NUMBERS = T.StructType([T.StructField("count", T.DoubleType())])
 
 
+# Standard JSON only: single-quoted text (a Python dict's printout, say) is not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def parse_json(body: Column, schema) -> Column:
+    """``from_json`` with standard JSON only."""
+    return F.from_json(body, schema, STRICT_JSON)
+
+
 def object_keys(body: Column) -> Column:
     """Keys of a JSON object; NULL when the text is not a JSON object."""
-    return F.json_object_keys(body)
+    return F.map_keys(parse_json(body, "map<string,string>"))
 
 
 def json_text(body: Column, key: str) -> Column:
@@ -27,7 +36,7 @@ def valuation_reject_reason(body: Column) -> Column:
     has_all = F.lit(True)
     for key in VALUATION_KEYS:
         has_all = has_all & F.array_contains(keys, key)
-    count = F.from_json(body, _VALUATION_NUMBERS)["count"]
+    count = parse_json(body, _VALUATION_NUMBERS)["count"]
     return (
         F.when(keys.isNull(), F.lit("bad_json"))
         .when(~has_all, F.lit("missing_key"))
@@ -37,4 +46,4 @@ def valuation_reject_reason(body: Column) -> Column:
 
 def valuation_count(body: Column) -> Column:
     """The reply's count as a JSON number (NULL if quoted or null)."""
-    return F.from_json(body, _VALUATION_NUMBERS)["count"]
+    return parse_json(body, _VALUATION_NUMBERS)["count"]
