@@ -50,3 +50,31 @@ def test_train_save_register_and_reload(spark, medium):
 def test_unknown_variant_is_refused():
     with pytest.raises(ValueError):
         check_variant("with_markets")
+
+
+def test_scoring_requests_built_from_listings(spark, medium):
+    from hammerprice.operators import scoring
+    from hammerprice.operators.training import fit_price_model, train_test_split
+
+    root = scratch_path(spark, "scoring-run")
+    _, store = models.stores(spark, medium, root)
+    rows = train_test_split(models.training_set(spark, medium, "with_market"), 5).cache()
+    train = rows.where(F.col("split") == "train")
+    model = fit_price_model(train, "with_market", models.DEFAULT_FIT, 5)
+    store.save(model, train.limit(20), "01-02-2026", "with_market", 1)
+    # Requests made from the held-out rows, numbers sent as text as the pricing form does.
+    test = rows.where(F.col("split") == "test")
+    bodies = test.select(
+        F.col("id").alias("request_id"),
+        F.to_json(F.struct(
+            "make", "model", F.col("mileage").cast("string").alias("mileage"), "title_status",
+            "engine", "drivetrain", "transmission", "body_style", "y_n_reserve", "year",
+            F.lit("01-02-2026").alias("tree_model"), "market_value_mean", "market_value_std", "count_over_days",
+            "adj_close")).alias("body"))
+    scored, rejects = scoring.score_with_version(store, bodies, read_table(spark, medium, "market_quotes"))
+    joined = scored.join(test.select(F.col("id").alias("request_id"), "price"), "request_id").cache()
+    assert joined.count() == test.count() and rejects.count() == 0
+    low, high = train.agg(F.min("price"), F.max("price")).first()
+    stats = joined.agg(F.min("prediction"), F.max("prediction"), F.corr("prediction", "price")).first()
+    assert low <= stats[0] and stats[1] <= high
+    assert stats[2] > 0.3
