@@ -6,7 +6,10 @@ micro-batch to ``foreachBatch``. A micro-batch writes its rows into its own
 batch is replayed after a failure) and is committed last; readers only see
 committed batches, and a batch that finds itself committed does nothing.
 The stream checkpoint (in the shared folder) records which files were read,
-so a stopped stream resumes where it left off.
+so a stopped stream resumes where it left off. Streams that must pass each
+key once (URL, reply seq, request id) drop repeats in the stream itself, with
+the seen keys kept in the checkpointed state, rather than re-reading their
+own output on every batch.
 
 Results that are keyed (latest fetch per URL, the daily index by date) are
 kept as upsert logs: each batch appends the new values of the keys it
@@ -51,11 +54,21 @@ def stream_store(spark: SparkSession, root: str, base_folder: str | None) -> Tab
 
 
 def _run(spark: SparkSession, landing: str, schema: T.StructType, checkpoint: str, handle,
-         available_now: bool = True, max_files: int | None = None):
+         available_now: bool = True, max_files: int | None = None, once_per: list[str] | None = None):
+    """Run ``handle`` on each micro-batch of the files landing in a folder.
+
+    ``once_per`` names the key that must reach ``handle`` only once over the
+    life of the stream: the stream drops later rows of a seen key itself,
+    keeping the seen keys in its checkpointed state, so no batch has to scan
+    what earlier batches wrote.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(landing).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    rows = reader.parquet(landing)
+    if once_per:
+        rows = rows.dropDuplicates(once_per)
+    stream = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = stream.trigger(availableNow=True).start() if available_now else stream.start()
     if available_now:
         query.awaitTermination()
@@ -71,21 +84,26 @@ def _once(store: TableStore, key: str, work) -> None:
 # -- listings ingest -----------------------------------------------------------------------------------------
 
 
-def ingest_batch(store: TableStore, fetches: DataFrame, key: str) -> None:
-    """Append each unseen URL of a batch of landed fetches once, parsed from its latest fetch."""
+def ingest_batch(store: TableStore, fetches: DataFrame, stored_urls: DataFrame, key: str) -> None:
+    """Append each URL of a batch of landed fetches that was not stored when the stream started.
+
+    The stream passes each URL on once, so only the stored URLs (a snapshot
+    taken at start) are left to exclude; the ids continue from the largest
+    stored or appended id.
+    """
     def work():
-        stored = store.read("listings", exclude=key)
-        latest = ingest.latest_fragments(fetches)
-        parsed = latest.select("url", *extract.listing_fields(latest))
-        new = ingest.new_listing_urls(parsed, stored)
-        numbered = consecutive_ids(new, ["url"], max_id(stored)).select(*LISTING_COLUMNS)
+        parsed = fetches.select("url", *extract.listing_fields(fetches))
+        new = ingest.new_listing_urls(parsed, stored_urls)
+        top = max_id(store.read("listings", exclude=key).select("id"))
+        numbered = consecutive_ids(new, ["url"], top).select(*LISTING_COLUMNS)
         store.write_batch("listings", key, numbered)
     _once(store, key, work)
 
 
 def run_listing_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, **kw):
+    stored_urls = materialize(store.read("listings").select("url"), "stored-urls-at-start")
     return _run(spark, landing, schemas.LISTING_FRAGMENTS, checkpoint,
-                lambda df, i: ingest_batch(store, df, f"ingest-{i}"), **kw)
+                lambda df, i: ingest_batch(store, df, stored_urls, f"ingest-{i}"), once_per=["url"], **kw)
 
 
 def appended_listings(store: TableStore) -> DataFrame:
@@ -137,26 +155,23 @@ def latest_fetches(store: TableStore) -> DataFrame:
 
 
 def valuation_batch(store: TableStore, replies: DataFrame, key: str) -> None:
-    """Append usable ingest replies of a batch once each (by seq) and record rejects once each."""
+    """Append the usable ingest replies of a batch and record its rejects (the stream passes each seq once)."""
     def work():
-        known = store.appended("stream_valuations", exclude=key).select("seq")
-        ingest_rows = valuation.ingest_replies(replies).dropDuplicates(["seq"]).join(known, "seq", "left_anti")
-        marked = valuation.with_reject_reason(ingest_rows)
+        marked = valuation.with_reject_reason(valuation.ingest_replies(replies))
         loaded = marked.where(F.col("reason").isNull()).select("seq", *valuation._value_columns())
         stored = store.read("valuations", exclude=key)
         streamed = store.appended("stream_valuations", exclude=key).select("id")
         top = F.greatest(max_id(stored), max_id(streamed))
         numbered = consecutive_ids(loaded, ["seq"], top)
         store.write_batch("stream_valuations", key, numbered.select("seq", *VALUATION_COLUMNS))
-        seen_rejects = store.appended("stream_valuation_rejects", exclude=key).select("seq")
-        rejects = marked.where(F.col("reason").isNotNull()).join(seen_rejects, "seq", "left_anti")
+        rejects = marked.where(F.col("reason").isNotNull())
         store.write_batch("stream_valuation_rejects", key, rejects.select("seq", "reason"))
     _once(store, key, work)
 
 
 def run_valuation_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, **kw):
     return _run(spark, landing, schemas.VALUATION_RESPONSES, checkpoint,
-                lambda df, i: valuation_batch(store, df, f"valuation-{i}"), **kw)
+                lambda df, i: valuation_batch(store, df, f"valuation-{i}"), once_per=["seq"], **kw)
 
 
 def streamed_valuations(store: TableStore) -> DataFrame:
@@ -199,12 +214,9 @@ def run_market_refresh(spark: SparkSession, landing: str, store: TableStore, che
 
 def scoring_batch(store: TableStore, models: ModelStore, bodies: DataFrame, responses: DataFrame,
                   quotes: DataFrame, registry: DataFrame, key: str) -> None:
-    """Score a batch of requests once; rejected requests are written once with their reason."""
+    """Score a batch of requests (the stream passes each request_id once); rejects keep their reason."""
     def work():
-        fresh = bodies.dropDuplicates(["request_id"]).join(
-            store.appended("stream_scores", exclude=key).select("request_id"), "request_id", "left_anti").join(
-            store.appended("stream_scoring_rejects", exclude=key).select("request_id"), "request_id", "left_anti")
-        scored, rejects = scoring.score_requests(models, fresh, responses, quotes, registry)
+        scored, rejects = scoring.score_requests(models, bodies, responses, quotes, registry)
         store.write_batch("stream_scores", key, scored)
         store.write_batch("stream_scoring_rejects", key, rejects)
     _once(store, key, work)
@@ -215,7 +227,8 @@ def run_request_scoring(spark: SparkSession, landing: str, store: TableStore, mo
     # The registry is read once, when the stream starts, so every batch uses the same best models.
     registry = materialize(registry, "registry-at-start")
     return _run(spark, landing, schemas.REQUEST_BODIES, checkpoint,
-                lambda df, i: scoring_batch(store, models, df, responses, quotes, registry, f"score-{i}"), **kw)
+                lambda df, i: scoring_batch(store, models, df, responses, quotes, registry, f"score-{i}"),
+                once_per=["request_id"], **kw)
 
 
 def streamed_scores(store: TableStore) -> DataFrame:
