@@ -157,14 +157,14 @@ def first_missing_fragment():
 
 
 def listings_from_pages(pages: DataFrame, legacy: bool = False,
-                        materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+                        write_once: bool = False) -> tuple[DataFrame, DataFrame]:
     """(listing rows of complete pages, rejects naming the first missing fragment).
 
-    With ``materialize`` the fragment table is written once first, so the
-    Python parse runs once when both outputs are used.
+    With ``write_once`` the fragment table is written once to the shared
+    folder first, so the Python parse runs once when both outputs are used.
     """
     cut = extract_page_fragments(pages)
-    if materialize:
+    if write_once:
         cut = materialize(cut, "page-fragments")
     accepted = cut.where(F.col("complete")).select("fetch_id", "url", *listing_fields(cut, legacy))
     rejected = cut.where(~F.col("complete")).select(

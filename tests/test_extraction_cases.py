@@ -151,3 +151,26 @@ def test_fragment_paths():
                    "title_html": "<h1>2001 Umbra</h1>", "date_text": "Feb 29th, 2020"}
     truncated = cut_fragments(page[: page.index("<ul>") + 20])
     assert truncated["date_text"] is None and truncated["details"] == "<dl>d</dl>"
+
+
+def test_pages_written_once_give_listings_and_rejects(spark):
+    from hammerprice.operators.fragments import listings_from_pages
+
+    page = ("<html><body><div><div>nav</div><div>"
+            "<div><div><div><h1>2001 Umbra</h1></div></div></div>"
+            "<div>gallery</div>"
+            "<div><div><div><div><span>Sold for <span>$9,100</span></span></div></div></div></div>"
+            "<div>bar</div>"
+            "<div><div><div>h</div><div><dl><dt>Make</dt><dd><a href=\"/m\">Umbra</a></dd><dt>End</dt></dl></div>"
+            "<div><div><div><p>no reserve</p></div></div></div><div>e</div><div>v</div>"
+            "<div><div><ul><li><div>Seller</div></li><li><div>Ended</div><div>Feb 29th, 2020</div></li></ul>"
+            "</div></div></div></div>"
+            "</div></div></body></html>")
+    truncated = page[: page.index("<ul>") + 20]
+    pages = spark.createDataFrame([(1, "u1", page), (2, "u2", truncated)], "fetch_id long, url string, html string")
+    pages = pages.selectExpr("fetch_id", "url", "current_timestamp() AS fetched_at", "html")
+    accepted, rejected = listings_from_pages(pages, write_once=True)
+    rows = accepted.collect()
+    assert [(r["url"], r["make"], r["price"], r["y_n_reserve"], r["year"], r["date"]) for r in rows] == [
+        ("u1", "Umbra", "9100", "No Reserve", "2001", "2-29-2020")]
+    assert [(r["item"], r["reason"]) for r in rejected.collect()] == [("u2", "date_text")]
