@@ -135,11 +135,16 @@ def cut_fragments(html: str | None) -> dict[str, str | None]:
     return out
 
 
-@F.pandas_udf(FRAGMENT_STRUCT)
-def _fragments_udf(html: pd.Series) -> pd.DataFrame:
+def _cut_batch(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([cut_fragments(h) for h in html], columns=FRAGMENT_COLUMNS)
 
 
+# Marked non-deterministic only so that the optimizer neither evaluates the parse
+# twice (once for a filter pushed below a repartition, once for the projection)
+# nor moves it; the parse itself is deterministic.
+_fragments_udf = F.pandas_udf(_cut_batch, FRAGMENT_STRUCT).asNondeterministic()
+
+
 def extract_page_fragments(pages: DataFrame) -> DataFrame:
     """One row per page with its five fragments and whether all were found."""
     cut = pages.select("fetch_id", "url", "fetched_at", _fragments_udf(F.col("html")).alias("f"))
