@@ -50,7 +50,9 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     slots = cats.select("feature", "category",
                         (F.row_number().over(by_feature.orderBy("category")) - 1).cast("int").alias("slot"),
                         F.count(F.lit(1)).over(by_feature).cast("int").alias("width"))
-    return long.join(slots, ["feature", "category"]).select("id", "feature", "category", "slot", "width")
+    # One row per category (the vocabulary the fitted encoder holds anyway), so it is broadcast: the rows,
+    # where a category such as a reserve flag covers half of them, are never shuffled by category.
+    return long.join(F.broadcast(slots), ["feature", "category"]).select("id", "feature", "category", "slot", "width")
 
 
 def target_encode(spark: SparkSession, folder: str, min_samples: float = DEFAULT_MIN_SAMPLES,
