@@ -1,16 +1,17 @@
 """Stored tables as a base snapshot plus appended, committed batches.
 
 Plain Parquet has no transaction across tables, so each run writes its rows
-into its own ``batch=<key>`` partition of every table it touches (overwriting
-that partition, so a retried run replaces rather than duplicates), then
-records the key in a ``commits`` table. Readers see the base snapshot and
-committed batches only; a retry of an uncommitted run excludes its own
-partial partition from what it compares against.
+into a new ``batch=<key>/attempt=<id>`` folder of every table it touches,
+then records the key and its attempt in a ``commits`` table. Readers see the
+base snapshot and committed attempts only, so the partial output of a failed
+attempt is never read, and nothing is overwritten or deleted; a retry of an
+uncommitted run excludes its key from what it compares against.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from hammerprice.sources.tables import read_table
 
 _INIT = "_init"
 _COMMITS = "commits"
-_COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
+_COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
 
 
 class TableStore:
@@ -34,20 +35,32 @@ class TableStore:
         self.base_folder = base_folder
         self.schemas = dict(schemas.TABLES)
         self.schemas.update(extra_schemas or {})
+        # The attempt of each key this store object writes; a new object is a new attempt.
+        self._attempts: dict[str, str] = {}
         self._ensure(_COMMITS, _COMMIT_SCHEMA, partitioned=False)
 
     def _path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def _ensure(self, name: str, schema: T.StructType, partitioned: bool = True) -> None:
-        marker = os.path.join(self._path(name), f"batch={_INIT}") if partitioned else self._path(name)
+        """Create an empty table folder (with its schema) if there is none yet; never replaces one."""
+        marker = os.path.join(self._path(name), f"batch={_INIT}", f"attempt={_INIT}") if partitioned \
+            else os.path.join(self._path(name), f"{_INIT}")
         try:
             self.spark.read.schema(schema).parquet(marker).limit(0).collect()
         except Exception:
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(marker)
+            self.spark.createDataFrame([], schema).write.parquet(marker)
+
+    def attempt(self, key: str) -> str:
+        """This store object's attempt id for a key (letters first, so it is read back as text)."""
+        if key not in self._attempts:
+            self._attempts[key] = "a" + uuid.uuid4().hex[:16]
+        return self._attempts[key]
 
     def committed(self) -> DataFrame:
-        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._path(_COMMITS))
+        """(batch, attempt) of every committed run; the first commit of a key wins."""
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._path(_COMMITS)).where(F.col("batch").isNotNull())
+        return rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def is_committed(self, key: str) -> bool:
         return self.committed().where(F.col("batch") == key).limit(1).count() > 0
@@ -56,14 +69,15 @@ class TableStore:
         """Rows appended to a table by batches, with their ``batch`` column."""
         schema = self.schemas[name]
         self._ensure(name, schema)
-        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
+        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType()),
+                                                   T.StructField("attempt", T.StringType())])
         rows = self.spark.read.schema(full).option("basePath", self._path(name)).parquet(self._path(name))
         rows = rows.where(F.col("batch") != _INIT)
         if exclude is not None:
             rows = rows.where(F.col("batch") != exclude)
         if committed_only:
-            rows = rows.join(self.committed(), "batch", "left_semi")
-        return rows
+            rows = rows.join(self.committed(), ["batch", "attempt"], "left_semi")
+        return rows.drop("attempt")
 
     def read(self, name: str, exclude: str | None = None) -> DataFrame:
         """The base table (if any) followed by committed appended rows, without the batch column."""
@@ -74,17 +88,25 @@ class TableStore:
         return read_table(self.spark, self.base_folder, name).unionByName(added)
 
     def batch(self, name: str, key: str) -> DataFrame:
-        """Rows one batch wrote to a table, committed or not."""
+        """Rows one batch wrote to a table: this object's attempt if it wrote one, else the committed one."""
         schema = self.schemas[name]
-        return self.appended(name, committed_only=False).where(F.col("batch") == key).select(
-            *[f.name for f in schema.fields])
+        cols = [f.name for f in schema.fields]
+        if key in self._attempts:
+            path = os.path.join(self._path(name), f"batch={key}", f"attempt={self._attempts[key]}")
+            try:
+                return self.spark.read.schema(schema).parquet(path).select(*cols)
+            except Exception:
+                return self.spark.createDataFrame([], schema).select(*cols)
+        return self.appended(name).where(F.col("batch") == key).select(*cols)
 
     def write_batch(self, name: str, key: str, rows: DataFrame) -> None:
+        """Write a run's rows for one table into a new attempt folder of its key."""
         schema = self.schemas[name]
         self._ensure(name, schema)
-        rows.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
-            os.path.join(self._path(name), f"batch={key}"))
+        rows.select(*[f.name for f in schema.fields]).write.parquet(
+            os.path.join(self._path(name), f"batch={key}", f"attempt={self.attempt(key)}"))
 
     def commit(self, key: str) -> None:
         if not self.is_committed(key):
-            self.spark.createDataFrame([(key,)], _COMMIT_SCHEMA).write.mode("append").parquet(self._path(_COMMITS))
+            self.spark.createDataFrame([(key, self.attempt(key))], _COMMIT_SCHEMA).write.mode("append").parquet(
+                self._path(_COMMITS))

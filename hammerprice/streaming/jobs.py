@@ -1,10 +1,10 @@
 """Structured Streaming versions of the ingest, fetch tracking, valuation, index and scoring jobs.
 
 Every stream reads Parquet files as they land in a folder and hands each
-micro-batch to ``foreachBatch``. A micro-batch writes its rows into its own
-``batch=<stream>-<id>`` partition of the stored tables (overwritten if the
-batch is replayed after a failure) and is committed last; readers only see
-committed batches, and a batch that finds itself committed does nothing.
+micro-batch to ``foreachBatch``. A micro-batch writes its rows into a new
+attempt folder of its ``batch=<stream>-<id>`` partition of the stored tables
+and is committed last; readers only see committed attempts, and a batch that
+finds itself committed does nothing.
 The stream checkpoint (in the shared folder) records which files were read,
 so a stopped stream resumes where it left off. Streams that must pass each
 key once (URL, reply seq, request id) drop repeats in the stream itself, with
