@@ -65,3 +65,21 @@ def test_split_is_independent_of_partitioning(spark):
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
     share = sum(r["split"] == "test" for r in one) / len(one)
     assert 0.1 < share < 0.3
+
+
+def test_split_shares_on_training_rows(spark, medium):
+    import math
+
+    from hammerprice.jobs import models
+
+    rows = models.train_test_split(spark, medium, "with_market", seed=7, folds=5).cache()
+    n = rows.count()
+    test = rows.where(F.col("split") == "test").count()
+    assert abs(test / n - 0.2) <= 3 * math.sqrt(0.16 / n)
+    m = n - test
+    bound = 3 * math.sqrt(0.2 * 0.8 / m)
+    for r in rows.where(F.col("split") == "train").groupBy("fold").count().collect():
+        assert 0 <= r["fold"] < 5 and abs(r["count"] / m - 0.2) <= bound
+    assert rows.where((F.col("split") == "test") & F.col("fold").isNotNull()).count() == 0
+    other = models.train_test_split(spark, medium, "with_market", seed=8, folds=5)
+    assert other.join(rows, ["id", "split"], "left_anti").count() > 0
