@@ -17,8 +17,12 @@ from hammerprice.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id isn't among those of ``rejected``."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose doc_id isn't among those of ``rejected``.
+
+    The ids are written first, so that Spark knows their size and broadcasts them only if they are few.
+    """
+    ids = materialize(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

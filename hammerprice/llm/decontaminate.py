@@ -58,7 +58,8 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
         wanted = of_size[n].select(F.transform("words", lambda w: F.xxhash64(w)).alias("codes")).select(_grams("codes", n).alias("grams"))
         wanted = wanted.select(F.explode(_lowest("grams", n)).alias("mark")).distinct()
         suspects.append(marked.select("doc_id", F.explode(f"marks{n}").alias("mark")).join(wanted, "mark", "left_semi").select("doc_id"))
-    suspects = reduce(DataFrame.unionByName, suspects).distinct()
+    # Written first, so that Spark knows their size: few ids are broadcast, and no text is shuffled for them.
+    suspects = materialize(reduce(DataFrame.unionByName, suspects).distinct(), "suspects")
 
     near = docs.join(suspects, "doc_id", "left_semi").select("doc_id", words_of(F.col("text")).alias("words"))
     spans = reduce(DataFrame.unionByName, [_shared_spans(near, of_size[n], n) for n in sizes])

@@ -124,7 +124,7 @@ def _shared_weights(counts: DataFrame, known: Words) -> np.ndarray:
         for batch in batches:
             others = batch.filter(pc.invert(pc.is_in(batch.column(0), frequent)))
             symbol = endings(others.column(0)) - FREQUENT
-            sums = np.bincount(symbol, others.column(1).to_numpy(), ENDINGS), np.bincount(symbol, minlength=ENDINGS)
+            sums = np.bincount(symbol, others.column(1).to_numpy(), ENDINGS).astype(float), np.bincount(symbol, minlength=ENDINGS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(ENDINGS)), pa.array(sums[0]), pa.array(sums[1].astype(float))], ["symbol", "n", "kinds"])
 
@@ -211,7 +211,7 @@ class Markov:
             moves += before.T @ weighted
             back = weighted @ self.move.T
         state[:len(back)] *= back
-        emitted = np.stack([np.bincount(flat, column, _SYMBOLS) for column in state.T], 1)
+        emitted = np.stack([np.bincount(flat, column, _SYMBOLS) for column in state.T], 1).astype(float)
         return np.vstack([emitted, moves * self.move, state[:active[0]].sum(0)])
 
     def log_likelihood(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ DISCOUNT = 0.75
 # The models are learnt from at most about this many labelled documents.
 SAMPLE_ROWS = 40_000
 THRESHOLD = 0.3
+# Evidence where there are no words: lower than that of any word.
+NOTHING = -10.0
 _NAMES = ["gram", "toxic", "ordinary"]
 
 
@@ -71,7 +73,7 @@ class Model:
     def word_evidence(self, words: list[str]) -> np.ndarray:
         """Difference of the toxic and the ordinary log-likelihood of each word, over its length."""
         if not words or not len(self.grams):
-            return np.zeros(len(words))
+            return np.full(len(words), NOTHING)
         grams, sizes = ngrams(words)
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
         seen = self.grams[at] == grams
@@ -79,10 +81,10 @@ class Model:
         back = np.minimum(np.searchsorted(self.contexts, rest), len(self.contexts) - 1)
         known = self.contexts[back] == rest
         evidence = np.where(seen, self.evidence[at], np.where(known, self.unseen[back], 0.0))
-        return np.add.reduceat(evidence, np.cumsum(sizes) - sizes) / sizes
+        return np.where(sizes > 1, np.add.reduceat(evidence, np.cumsum(sizes) - sizes) / sizes, NOTHING)
 
     def document_evidence(self, texts: pa.Array) -> np.ndarray:
-        """The evidence of each text's most toxic word; 0 for texts without words."""
+        """The evidence of each text's most toxic word; ``NOTHING`` for texts without words."""
         lengths, words = word_table(texts)
         coded = words.dictionary_encode()
         of_word = self.word_evidence(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
@@ -92,14 +94,18 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Fits the logistic curve by Newton's method, with a weak pull of the slope to 0."""
+        """Fits the logistic curve by Newton's method, with a weak pull to 0.
+
+        Three ordinary documents without evidence are added, so that with few labels, or none, texts pass.
+        """
+        evidence, toxic = np.r_[evidence, np.zeros(3)], np.r_[toxic, np.zeros(3)]
         x = np.stack([evidence, np.ones(len(evidence))], 1)
         beta = np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
             gradient = x.T @ (toxic - p) - [1e-3 * beta[0], 1e-3 * beta[1]]
             beta = beta + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), gradient)
-        self.slope, self.offset = map(float, beta)
+        self.slope, self.offset = max(0.0, float(beta[0])), float(beta[1])
 
 
 def _continuation(grams: np.ndarray) -> np.ndarray:
@@ -164,7 +170,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) for every row: the probability that its whole text is toxic.
 
-    NULL and empty texts get the score of a text without evidence. Only doc_id and text are read.
+    NULL and empty texts are not toxic. Only doc_id and text are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
