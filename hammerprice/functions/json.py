@@ -4,15 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 VALUATION_KEYS = ["vin", "mean", "stdev", "count"]
-# Numbers read as doubles: a quoted number or JSON null gives NULL here.
-_VALUATION_NUMBERS = T.StructType([T.StructField("count", T.DoubleType())])
-
-
-# Standard JSON only: single-quoted text (a Python dict's printout, say) is not JSON.
-STRICT_JSON = {"allowSingleQuotes": "false"}
+# Standard JSON only: no single-quoted text (a Python dict's printout, say), no bare NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(body: Column, schema) -> Column:
@@ -21,13 +16,26 @@ def parse_json(body: Column, schema) -> Column:
 
 
 def object_keys(body: Column) -> Column:
-    """Keys of a JSON object; NULL when the text is not a JSON object."""
-    return F.map_keys(parse_json(body, "map<string,string>"))
+    """Keys of a JSON object; NULL when the text is anything else, or an object with text after it."""
+    # As the only element of an array, since the parser doesn't look beyond the first value.
+    parsed = parse_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    return F.when(F.size(parsed) == 1, F.map_keys(F.get(parsed, 0)))
 
 
 def json_text(body: Column, key: str) -> Column:
     """A top-level value as text: strings unquoted, numbers as written, NULL for null or absent."""
-    return F.get_json_object(body, f"$.{key}")
+    return F.coalesce(number_text(body, key), F.get_json_object(body, f"$.{key}"))
+
+
+def number_text(body: Column, key: str) -> Column:
+    """A top-level JSON number as written ('1.50' stays '1.50'); NULL for anything else.
+
+    The parsers rewrite numbers, so the text comes from a pattern; of equal keys in nested objects, the one with the
+    top-level value counts.
+    """
+    written = F.regexp_extract_all(body, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    value = parse_json(body, f"`{key}` double")[key]
+    return F.get(F.filter(written, lambda x: x.try_cast("double") == value), 0)
 
 
 def valuation_reject_reason(body: Column) -> Column:
@@ -36,14 +44,13 @@ def valuation_reject_reason(body: Column) -> Column:
     has_all = F.lit(True)
     for key in VALUATION_KEYS:
         has_all = has_all & F.array_contains(keys, key)
-    count = parse_json(body, _VALUATION_NUMBERS)["count"]
     return (
         F.when(keys.isNull(), F.lit("bad_json"))
         .when(~has_all, F.lit("missing_key"))
-        .when(count.isNull(), F.lit("null_count"))
+        .when(valuation_count(body).isNull(), F.lit("null_count"))
     )
 
 
 def valuation_count(body: Column) -> Column:
-    """The reply's count as a JSON number (NULL if quoted or null)."""
-    return parse_json(body, _VALUATION_NUMBERS)["count"]
+    """The reply's count if it is a JSON number; NULL if quoted or null."""
+    return number_text(body, "count").try_cast("double")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.operators import ingest, market, requests, valuation
 from hammerprice.operators.facets import listing_facets
 from hammerprice.plans import nightly
-from hammerprice.schemas import VALUATION_COLUMNS
-from hammerprice.session import scratch_path
+from hammerprice.schemas import APPENDED_REPLIES
+from hammerprice.session import materialize, scratch_path
 from hammerprice.sources.store import TableStore
-from hammerprice.sources.tables import read_table, spread
+from hammerprice.sources.tables import read_table
 
 
 def extract_listing_urls(spark: SparkSession, folder: str, base_url: str = ingest.DEFAULT_BASE_URL) -> DataFrame:
@@ -51,28 +53,29 @@ def valuation_lookback(spark: SparkSession, folder: str, as_of=market.DEFAULT_AS
 
 
 def valuation_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.valuation_rate(spread(read_table(spark, folder, "valuation_responses")))
+    return valuation.valuation_rate(read_table(spark, folder, "valuation_responses"))
 
 
 def load_valuations(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.load_valuations(spread(read_table(spark, folder, "valuation_responses")))
+    return valuation.load_valuations(read_table(spark, folder, "valuation_responses"))
 
 
 def valuation_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.valuation_rejects(spread(read_table(spark, folder, "valuation_responses")))
+    return valuation.valuation_rejects(read_table(spark, folder, "valuation_responses"))
 
 
 def append_valuations(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Append usable ingest replies to the stored valuations under new consecutive ids (seq order)."""
-    store = TableStore(spark, store_root or scratch_path(spark, "store"), folder)
+    """Append usable ingest replies to the stored valuations under new consecutive ids (seq order).
+
+    The seq of every appended reply is recorded, so a later run takes only what has landed since.
+    """
+    store = TableStore(spark, store_root or scratch_path(spark, "store"), folder, {"appended_replies": APPENDED_REPLIES})
     responses = read_table(spark, folder, "valuation_responses")
-    key = "valuation-replies"
-    if store.is_committed(key):
-        return store.batch("valuations", key).limit(0)
-    stored = store.read("valuations", exclude=key)
-    loaded = valuation.load_valuations(valuation.ingest_replies(responses))
-    numbered = ingest.assign_ids(loaded, stored, ["seq"]).select(*VALUATION_COLUMNS)
+    new = valuation.ingest_replies(responses).join(store.appended("appended_replies").select("seq"), "seq", "left_anti")
+    key = f"valuation-replies-{uuid.uuid4().hex[:16]}"
+    numbered = materialize(ingest.assign_ids(valuation.load_valuations(new), store.read("valuations"), ["seq"]), "new-valuations")
     store.write_batch("valuations", key, numbered)
+    store.write_batch("appended_replies", key, numbered)
     store.commit(key)
     return store.batch("valuations", key)
 

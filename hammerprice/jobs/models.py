@@ -195,20 +195,6 @@ def price_listings(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return out
 
 
-# A small search for routine runs: two draws of each parameter crossed (8 candidates) over two folds.
-SMALL_SEARCH = {"draws": 2, "folds": 2}
-
-
-def tune_price_model_small(spark: SparkSession, folder: str) -> DataFrame:
-    """The cross-validated search with two draws per parameter and two folds."""
-    return tune_price_model(spark, folder, DEFAULT_VARIANT, DEFAULT_SEED, **SMALL_SEARCH)
-
-
-def train_and_register_model_small(spark: SparkSession, folder: str) -> DataFrame:
-    """Train, save and register a with_market model tuned by the small search."""
-    return train_and_register_model(spark, folder, DEFAULT_VARIANT, DEFAULT_SEED, **SMALL_SEARCH)
-
-
 def append_model_score(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rmse: float | None = None,
                        variant: str = DEFAULT_VARIANT, root: str | None = None) -> DataFrame:
     """Append one registry row; without a given RMSE, the held-out RMSE of the default fit is registered."""
@@ -217,20 +203,14 @@ def append_model_score(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rm
     if rmse is None:
         rmse = float(evaluate_rmse(spark, folder, variant).first()["rmse"])
     table_store, _ = stores(spark, folder, root)
-    key = f"score-{variant}-{_date_key(as_of)}"
     row = materialize(append_model_score_row(spark, table_store.read("model_scores"), as_of, rmse, variant),
                       "registry-row")
+    key = f"score-{variant}-{row.first()['id']}"
     table_store.write_batch("model_scores", key, row)
     table_store.commit(key)
     return table_store.batch("model_scores", key)
 
 
-def _date_key(as_of) -> str:
-    from hammerprice.operators.market import _date
-
-    return _date(as_of).isoformat()
-
-
 def persist_model(spark: SparkSession, folder: str, variant: str = DEFAULT_VARIANT, seed: int = DEFAULT_SEED,
                   root: str | None = None) -> DataFrame:
     """Save a fitted pipeline with its background, load it back and compare predictions on the test rows.

@@ -20,8 +20,6 @@ DEFAULT_START = dt.date(2019, 1, 1)
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 LEGACY_SNAPSHOT_START = dt.date(2023, 2, 1)
 VALUE_COLUMNS = [*MARKET_PRICE_COLUMNS, "volume"]
-# Calendars longer than this are joined without a broadcast hint.
-MAX_BROADCAST_DAYS = 2_000_000
 
 
 def _date(value: dt.date | str) -> dt.date:
@@ -117,10 +115,6 @@ def daily_market_index(spark: SparkSession, quotes: DataFrame, start=DEFAULT_STA
     return market_forward_fill(market_seed_first_day(market_calendar(spark, quotes, start, as_of)))
 
 
-def _maybe_broadcast(daily: DataFrame, start, as_of) -> DataFrame:
-    return F.broadcast(daily) if calendar_days(start, as_of) <= MAX_BROADCAST_DAYS else daily
-
-
 def with_market_level(rows: DataFrame, daily: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """rows plus ``sale_date`` (parsed from ``date``) and that day's filled adjusted close.
 
@@ -129,7 +123,7 @@ def with_market_level(rows: DataFrame, daily: DataFrame, start=DEFAULT_START, as
     """
     levels = daily.select(F.col("date").alias("sale_date"), "adj_close")
     dated = rows.withColumn("sale_date", parse_sale_date(F.col("date")))
-    return dated.join(_maybe_broadcast(levels, start, as_of), "sale_date", "left")
+    return dated.join(F.broadcast(levels), "sale_date", "left")
 
 
 def join_market_by_date(listings: DataFrame, daily: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:

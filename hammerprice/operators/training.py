@@ -9,6 +9,7 @@ an encoder.
 from __future__ import annotations
 
 import itertools
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -97,10 +98,10 @@ def tune_price_model(train: DataFrame, variant: str, seed: int, draws: int = DEF
 
     The encoders do not depend on the boosting parameters, so each fold's
     encoders are fitted once on that fold's training part and its encoded rows
-    are cached; every candidate then fits only the boosted trees on them, which
-    gives the same model as fitting the whole pipeline per candidate. Repeated
-    candidates are fitted once and reported once per repeat. Candidate-fold fits
-    run ``parallelism`` at a time.
+    are cached. A boosted model with fewer trees is the start of one with more,
+    so each rate and depth is fitted once per fold, with the most trees drawn,
+    and the errors of all smaller models are read from its stages. Fits run
+    ``parallelism`` at a time.
     """
     grid = draw_grid(seed, draws, **bounds)
     candidates = list(dict.fromkeys(grid))
@@ -112,21 +113,23 @@ def tune_price_model(train: DataFrame, variant: str, seed: int, draws: int = DEF
         encoded.append((encoders.transform(fit_part).select("features", LABEL).cache(),
                         encoders.transform(data.where(F.col("fold") == k)).select("features", LABEL).cache()))
 
-    def fold_rmse(task: tuple[BoostParams, int]) -> float:
-        params, k = task
+    most = max(p.num_trees for p in candidates)
+    shapes = list(dict.fromkeys((p.learning_rate, p.max_depth) for p in candidates))
+
+    def staged_rmse(task: tuple[tuple[float, int], int]) -> list[float]:
+        (rate, depth), k = task
         fit_rows, held = encoded[k]
-        return evaluate_rmse(booster(params, seed).fit(fit_rows).transform(held))
+        model = booster(BoostParams(rate, depth, most), seed).fit(fit_rows)
+        return [math.sqrt(e) for e in model.evaluateEachIteration(held, "squared")]
 
-    tasks = list(itertools.product(candidates, range(folds)))
+    tasks = list(itertools.product(shapes, range(folds)))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        fold_scores = list(pool.map(fold_rmse, tasks))
+        staged = dict(zip(tasks, pool.map(staged_rmse, tasks)))
     for fit_rows, held in encoded:
         fit_rows.unpersist()
         held.unpersist()
-    per_candidate: dict[BoostParams, list[float]] = {}
-    for (params, _), value in zip(tasks, fold_scores):
-        per_candidate.setdefault(params, []).append(value)
-    scores = {p: float(np.mean(v)) for p, v in per_candidate.items()}
+    scores = {p: float(np.mean([staged[(p.learning_rate, p.max_depth), k][p.num_trees - 1] for k in range(folds)]))
+              for p in candidates}
     results = [(p, scores[p]) for p in grid]
     best = sorted(scores, key=lambda p: (scores[p], p.num_trees, p.max_depth, p.learning_rate))[0]
     final = fit_price_model(data, variant, best, seed)

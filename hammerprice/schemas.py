@@ -96,3 +96,6 @@ TABLES = {
     "market_quotes": MARKET_QUOTES,
     "ingest_rejects": INGEST_REJECTS,
 }
+
+# Which valuation reply became which stored valuation.
+APPENDED_REPLIES = T.StructType([T.StructField("seq", T.LongType()), *VALUATIONS.fields])

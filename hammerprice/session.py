@@ -33,11 +33,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored state.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    local run) a new folder is made and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset in a
+    local run, a new folder is made and registered as the checkpoint folder; on
+    a cluster, executors could not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -47,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if sc.getCheckpointDir():
         return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+    if not is_local(sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="hammerprice-")
     sc.setCheckpointDir(local)
     return local

@@ -49,15 +49,3 @@ def typed_listings(listings: DataFrame) -> DataFrame:
         parse_sale_date(F.col("date")).alias("date"),
         "url",
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Rows spread over every core when a scan yields fewer splits than cores.
-
-    Reading fields out of page markup is CPU-bound per row. A large table
-    already yields far more splits than cores and is left as read, with no
-    shuffle; a table stored in a few row groups is spread round-robin first,
-    so that all cores share the work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

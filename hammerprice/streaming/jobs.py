@@ -34,7 +34,7 @@ from hammerprice.sources.store import TableStore
 
 S = T.StringType()
 STREAM_SCHEMAS = {
-    "stream_valuations": T.StructType([T.StructField("seq", T.LongType())] + list(schemas.VALUATIONS.fields)),
+    "appended_replies": schemas.APPENDED_REPLIES,
     "stream_valuation_rejects": T.StructType([T.StructField("seq", T.LongType()), T.StructField("reason", S)]),
     "fetch_updates": T.StructType([
         T.StructField("url", S), T.StructField("fetch_id", T.LongType()),
@@ -157,13 +157,12 @@ def latest_fetches(store: TableStore) -> DataFrame:
 def valuation_batch(store: TableStore, replies: DataFrame, key: str) -> None:
     """Append the usable ingest replies of a batch and record its rejects (the stream passes each seq once)."""
     def work():
-        marked = valuation.with_reject_reason(valuation.ingest_replies(replies))
+        new = valuation.ingest_replies(replies).join(store.appended("appended_replies").select("seq"), "seq", "left_anti")
+        marked = materialize(valuation.with_reject_reason(new), "marked-replies")
         loaded = marked.where(F.col("reason").isNull()).select("seq", *valuation._value_columns())
-        stored = store.read("valuations", exclude=key)
-        streamed = store.appended("stream_valuations", exclude=key).select("id")
-        top = F.greatest(max_id(stored), max_id(streamed))
-        numbered = consecutive_ids(loaded, ["seq"], top)
-        store.write_batch("stream_valuations", key, numbered.select("seq", *VALUATION_COLUMNS))
+        numbered = materialize(consecutive_ids(loaded, ["seq"], max_id(store.read("valuations", exclude=key))), "new-valuations")
+        store.write_batch("valuations", key, numbered)
+        store.write_batch("appended_replies", key, numbered)
         rejects = marked.where(F.col("reason").isNotNull())
         store.write_batch("stream_valuation_rejects", key, rejects.select("seq", "reason"))
     _once(store, key, work)
@@ -175,7 +174,7 @@ def run_valuation_ingest(spark: SparkSession, landing: str, store: TableStore, c
 
 
 def streamed_valuations(store: TableStore) -> DataFrame:
-    return store.appended("stream_valuations").select("seq", *VALUATION_COLUMNS)
+    return store.appended("appended_replies").select("seq", *VALUATION_COLUMNS)
 
 
 # -- daily index refresh ---------------------------------------------------------------------------------------
@@ -216,7 +215,7 @@ def scoring_batch(store: TableStore, models: ModelStore, bodies: DataFrame, resp
                   quotes: DataFrame, registry: DataFrame, key: str) -> None:
     """Score a batch of requests (the stream passes each request_id once); rejects keep their reason."""
     def work():
-        scored, rejects = scoring.score_requests(models, bodies, responses, quotes, registry)
+        scored, rejects = scoring.score_requests(models, materialize(bodies, "request-batch"), responses, quotes, registry)
         store.write_batch("stream_scores", key, scored)
         store.write_batch("stream_scoring_rejects", key, rejects)
     _once(store, key, work)
