@@ -43,7 +43,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     runs = materialize(_shortest_runs(ranked, levels, min_words), "line-runs")
     interval = ["size", "head", "tail"]
     first = runs.groupBy(*interval).agg(F.min(F.struct(*_DOC, "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = runs.join(first.select(*interval, "first"), interval).where(F.struct(*_DOC, "at") != F.col("first"))
+    # Written first: a join with rows fresh from their aggregation couldn't split the runs of a very common interval.
+    first = materialize(first.select(*interval, "first"), "first-runs")
+    later = runs.join(first, interval).where(F.struct(*_DOC, "at") != F.col("first"))
     return later.groupBy(*_DOC).agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("lines"))
 
 
