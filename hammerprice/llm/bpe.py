@@ -31,6 +31,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hammerprice.llm.batches import smaller
 from hammerprice.session import scratch_path
 
 # Words compiled into the lexicon: the most frequent of the corpus. All others are merged, with the same ids.
@@ -276,7 +277,7 @@ def encode(docs: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS)
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: str, lexicon: str) -> Iterator[pa.RecordBatch]:
     rules = _vocabulary(vocabulary)
     frequent = Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r"))
-    for batch in batches:
+    for batch in smaller(batches):
         texts = split_words(batch.column(1))
         words = texts.flatten().dictionary_encode()
         known = words.dictionary.to_pylist()

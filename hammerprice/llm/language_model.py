@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hammerprice.llm.batches import smaller
 from hammerprice.session import materialize
 
 STATES = 8
@@ -34,7 +35,7 @@ SHIPPED = 100_000
 UNSEEN = 0.1
 # Training sequences are cut into pieces of this many tokens, and worked on in groups of about so many tokens.
 PIECE = 128
-_GROUP = 1 << 18
+_GROUP = 1 << 17
 # Most frequent symbols whose neighbourhoods give the states a start.
 _SEEDS = 256
 _SYMBOLS = FREQUENT + ENDINGS
@@ -142,7 +143,7 @@ def encode(texts: DataFrame, known: Words) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         logs = np.r_[np.log10(shared.value.counts + UNSEEN), 0.0]
-        for batch in batches:
+        for batch in smaller(batches):
             lists = tokens(batch.column(2))
             coded = lists.flatten().dictionary_encode()
             place = pc.fill_null(pc.index_in(coded.dictionary, shared.value.words), len(logs) - 1).to_numpy()
