@@ -50,8 +50,9 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFr
     parts = parts.withColumn("path_words", F.array_join(F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0)), " "))
     counts = materialize(word_counts(pages), "page-words")
     hosts = segment(parts.select("host").distinct(), counts)
-    host_odds = word_odds(hosts, "host", F.split("words", " "), counts).join(hosts, "host")
-    path_odds = word_odds(parts.select("path_words").distinct(), "path_words", F.split("path_words", " "), counts)
+    # Written first: a join with rows fresh from their aggregation couldn't split the pages of a very common host or path.
+    host_odds = materialize(word_odds(hosts, "host", F.split("words", " "), counts).join(hosts, "host"), "host-odds")
+    path_odds = materialize(word_odds(parts.select("path_words").distinct(), "path_words", F.split("path_words", " "), counts), "path-odds")
     rule, verdict = _ruling(rules)
     odds = F.coalesce("host_log_odds", F.lit(0.0)) + F.coalesce("path_words_log_odds", F.lit(0.0)) + float(np.log(PRIOR / (1 - PRIOR)))
     return parts.join(host_odds, "host", "left").join(path_odds, "path_words", "left").select(
