@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hammerprice.operators import extract
 from hammerprice.operators import fragments as page_fragments
+from hammerprice.sources.store import store_rejects
 from hammerprice.sources.tables import read_table
 
 
@@ -77,11 +78,8 @@ def extract_page_fragments(spark: SparkSession, folder: str) -> DataFrame:
     return page_fragments.extract_page_fragments(read_table(spark, folder, "listing_pages"))
 
 
-def listings_from_pages(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _ = page_fragments.listings_from_pages(read_table(spark, folder, "listing_pages"))
+def listings_from_pages(spark: SparkSession, folder: str, rejects_root: str | None = None) -> DataFrame:
+    """Listing rows of complete pages; the others are stored as rejects that name the missing fragment."""
+    accepted, rejected = page_fragments.listings_from_pages(read_table(spark, folder, "listing_pages"), write_once=True)
+    store_rejects(spark, rejected, rejects_root)
     return accepted
-
-
-def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    _, rejected = page_fragments.listings_from_pages(read_table(spark, folder, "listing_pages"))
-    return rejected

@@ -12,7 +12,7 @@ from hammerprice.operators.facets import listing_facets
 from hammerprice.plans import nightly
 from hammerprice.schemas import APPENDED_REPLIES
 from hammerprice.session import materialize, scratch_path
-from hammerprice.sources.store import TableStore
+from hammerprice.sources.store import TableStore, store_rejects
 from hammerprice.sources.tables import read_table
 
 
@@ -56,12 +56,12 @@ def valuation_rate(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.valuation_rate(read_table(spark, folder, "valuation_responses"))
 
 
-def load_valuations(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.load_valuations(read_table(spark, folder, "valuation_responses"))
-
-
-def valuation_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.valuation_rejects(read_table(spark, folder, "valuation_responses"))
+def load_valuations(spark: SparkSession, folder: str, rejects_root: str | None = None) -> DataFrame:
+    """Usable replies in the stored shape; the others are stored as rejects with their reason."""
+    responses = read_table(spark, folder, "valuation_responses")
+    store_rejects(spark, valuation.valuation_rejects(responses).select(
+        F.lit("valuation").alias("stage"), F.col("seq").cast("string").alias("item"), "reason"), rejects_root)
+    return valuation.load_valuations(responses)
 
 
 def append_valuations(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -108,8 +108,12 @@ def quarantine_failures(spark: SparkSession, folder: str) -> DataFrame:
     return run_nightly(spark, folder).rejects
 
 
-def load_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.load_requests(read_table(spark, folder, "request_bodies"))
+def load_requests(spark: SparkSession, folder: str, rejects_root: str | None = None) -> DataFrame:
+    """Typed requests; bodies that are no JSON objects are stored as rejects."""
+    bodies = read_table(spark, folder, "request_bodies")
+    store_rejects(spark, requests.request_rejects(bodies).select(
+        F.lit("request").alias("stage"), F.col("request_id").cast("string").alias("item"), "reason"), rejects_root)
+    return requests.load_requests(bodies)
 
 
 def prepare_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hammerprice.plans import train as train_plan
 from hammerprice.jobs.tables import training_set
 from hammerprice.session import materialize, scratch_path
 from hammerprice.sources.models import ModelStore
-from hammerprice.sources.store import TableStore
+from hammerprice.sources.store import TableStore, store_rejects
 from hammerprice.sources.tables import read_table
 
 DEFAULT_SEED = 7
@@ -126,9 +126,9 @@ def train_and_register_model(spark: SparkSession, folder: str, variant: str = DE
 
 
 def score_with_version(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    _, model_store = stores(spark, folder, root)
+    table_store, model_store = stores(spark, folder, root)
     scored, _ = scoring.score_with_version(model_store, read_table(spark, folder, "request_bodies"),
-                                           read_table(spark, folder, "market_quotes"))
+                                           read_table(spark, folder, "market_quotes"), table_store.read("model_scores"))
     return scored.select("request_id", "variant", "version", "prediction")
 
 
@@ -141,9 +141,10 @@ def score_requests(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 
 def _explained(spark: SparkSession, folder: str, root: str):
-    _, model_store = stores(spark, folder, root)
+    table_store, model_store = stores(spark, folder, root)
     scored, _ = scoring.score_with_version(model_store, read_table(spark, folder, "request_bodies"),
-                                           read_table(spark, folder, "market_quotes"), keep_features=True)
+                                           read_table(spark, folder, "market_quotes"), table_store.read("model_scores"),
+                                           keep_features=True)
     return model_store, materialize(scored, "scored-requests")
 
 
@@ -163,16 +164,23 @@ def contribution_report(spark: SparkSession, folder: str, root: str) -> DataFram
 
 
 def explained_price_report(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Explained report of the requests that pass validation and name a saved version."""
+    """Explained report of the requests that pass validation and name a registered version.
+
+    The others are stored as rejects, once for each field and problem.
+    """
     from hammerprice.operators.facets import listing_facets
     from hammerprice.operators.requests import validate_requests
 
     bodies = read_table(spark, folder, "request_bodies")
-    problems = validate_requests(bodies, listing_facets(read_table(spark, folder, "listings")))
+    problems = materialize(validate_requests(bodies, listing_facets(read_table(spark, folder, "listings"))), "problems")
     valid = bodies.join(problems.select("request_id").distinct(), "request_id", "left_anti")
-    _, model_store = stores(spark, folder, root)
-    scored, _ = scoring.score_with_version(model_store, valid, read_table(spark, folder, "market_quotes"),
-                                           keep_features=True)
+    table_store, model_store = stores(spark, folder, root)
+    scored, unscored = scoring.score_with_version(model_store, valid, read_table(spark, folder, "market_quotes"),
+                                                  table_store.read("model_scores"), keep_features=True)
+    invalid = problems.select("request_id", F.lit("validation").alias("stage"),
+                              F.trim(F.concat_ws(" ", "field", "problem")).alias("reason"))
+    store_rejects(spark, invalid.unionByName(unscored).select(
+        "stage", F.col("request_id").cast("string").alias("item"), "reason"), table_store.root)
     scored = materialize(scored, "scored-requests")
     return scoring.contribution_report(scoring.group_contributions(model_store, scored), scored)
 

@@ -15,6 +15,7 @@ from hammerprice.operators.extract import listing_fields
 from hammerprice.operators.fragments import first_missing_fragment
 from hammerprice.operators.ids import consecutive_ids, max_id
 from hammerprice.schemas import FRAGMENT_COLUMNS
+from hammerprice.session import materialize
 
 DEFAULT_BASE_URL = "https://bids.example.test"
 
@@ -80,8 +81,9 @@ def parse_candidates(candidates: DataFrame, fragments: DataFrame, legacy: bool =
     wanted = fragments.join(candidates.select("url").distinct(), "url", "left_semi")
     latest = candidates.select("url").join(latest_fragments(wanted), "url", "left")
     reason = F.when(F.col("fetch_id").isNull(), F.lit("missing")).otherwise(first_missing_fragment())
-    marked = latest.withColumn("_reason", reason)
-    accepted = marked.where(F.col("_reason").isNull()).select("url", *listing_fields(marked, legacy))
-    rejected = marked.where(F.col("_reason").isNotNull()).select(
+    # Written once without the markup; both results, and the sampling behind the new ids, read that.
+    parsed = materialize(latest.select("url", reason.alias("_reason"), *listing_fields(latest, legacy)), "parsed-candidates")
+    accepted = parsed.where(F.col("_reason").isNull()).drop("_reason")
+    rejected = parsed.where(F.col("_reason").isNotNull()).select(
         F.lit("page").alias("stage"), F.col("url").alias("item"), F.col("_reason").alias("reason"))
     return accepted, rejected

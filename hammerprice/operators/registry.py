@@ -53,9 +53,3 @@ def append_model_score_row(spark: SparkSession, scores: DataFrame, as_of, rmse:
         F.lit(variant).alias("environment"),
     )
     return one
-
-
-def registered_versions(scores: DataFrame) -> DataFrame:
-    """Per (version, variant), the highest registry id that registered it."""
-    return scores.groupBy(F.col("path").alias("version"), F.col("environment").alias("variant")).agg(
-        F.max("id").alias("registry_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hammerprice.operators import ingest, valuation
 from hammerprice.operators.market import DEFAULT_AS_OF
 from hammerprice.schemas import INGEST_REJECTS, LISTING_COLUMNS, VALUATION_COLUMNS
+from hammerprice.session import materialize
 from hammerprice.sources.store import TableStore
 
 REJECTS = INGEST_REJECTS
@@ -45,7 +46,7 @@ def valuations_for(new_listings: DataFrame, responses: DataFrame, stored_valuati
     matched = lookups.join(replies, keys, "left")
     reason = F.when(F.col("body").isNull(), F.lit("missing")).otherwise(
         valuation.valuation_reject_reason(F.col("body")))
-    marked = matched.withColumn("_reason", reason)
+    marked = materialize(matched.select("id", "url", "num_days", "body", reason.alias("_reason")), "matched-replies")
     good = marked.where(F.col("_reason").isNull()).select(
         F.col("id").alias("listing_id"), "num_days", "body")
     values = good.select("listing_id", *valuation._value_columns())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hammerprice import schemas
+from hammerprice.session import shared_dir
 from hammerprice.sources.tables import read_table
 
 _INIT = "_init"
@@ -25,6 +26,17 @@ _COMMITS = "commits"
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
 
 
+def store_rejects(spark: SparkSession, rejects: DataFrame, root: str | None = None) -> None:
+    """Append (stage, item, reason) rows to the ``ingest_rejects`` of a store, as a committed batch of their own.
+
+    Without a ``root``, the store is the folder ``rejects`` of the shared folder.
+    """
+    store = TableStore(spark, root or os.path.join(shared_dir(spark), "rejects"))
+    key = f"rejects-{uuid.uuid4().hex[:16]}"
+    store.write_batch("ingest_rejects", key, rejects)
+    store.commit(key)
+
+
 class TableStore:
     """Tables of one store folder, on top of base tables read from a landed folder."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hammerprice.jobs import models
 from hammerprice.operators import scoring, training
 from hammerprice.session import materialize, scratch_path
+from hammerprice.sources.store import TableStore
 from hammerprice.sources.tables import read_table
 
 
@@ -30,9 +31,27 @@ def test_scored_and_rejected_are_all(spark, medium, saved, named):
     store, registry = saved
     bodies, quotes = read_table(spark, medium, "request_bodies"), read_table(spark, medium, "market_quotes")
     if named:
-        scored, rejects = scoring.score_with_version(store, bodies, quotes)
+        scored, rejects = scoring.score_with_version(store, bodies, quotes, registry)
     else:
         scored, rejects = scoring.score_requests(store, bodies, read_table(spark, medium, "valuation_responses"), quotes, registry)
     ids = scored.select("request_id").unionByName(rejects.select("request_id"))
     assert ids.count() == ids.distinct().count() == bodies.count()
     assert scored.where("prediction IS NULL").count() == rejects.where("reason IS NULL").count() == 0
+
+
+def test_unregistered_model_is_not_used(spark, medium, saved):
+    store, registry = saved
+    bodies, quotes = read_table(spark, medium, "request_bodies"), read_table(spark, medium, "market_quotes")
+    scored, rejects = scoring.score_with_version(store, bodies, quotes, registry.limit(0))
+    assert scored.count() == 0 and rejects.count() == bodies.count()
+
+
+def test_report_stores_its_rejects(spark, medium, saved):
+    store, _ = saved
+    root = store.root.removesuffix("/models")
+    reported = models.explained_price_report(spark, medium, root).select(F.col("request_id").cast("string"))
+    rejects = TableStore(spark, f"{root}/tables").read("ingest_rejects")
+    assert rejects.where("stage = 'validation' AND reason = 'year out_of_range'").count() > 0
+    every = reported.union(rejects.select("item")).distinct()
+    assert every.count() == read_table(spark, medium, "request_bodies").select("request_id").distinct().count()
+    assert reported.join(rejects, reported.request_id == rejects.item).count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.jobs import models
 from hammerprice.operators.dataset import check_variant
+from hammerprice.schemas import MODEL_SCORES
 from hammerprice.session import scratch_path
 from hammerprice.sources.tables import read_table
 
@@ -71,7 +72,8 @@ def test_scoring_requests_built_from_listings(spark, medium):
             "engine", "drivetrain", "transmission", "body_style", "y_n_reserve", "year",
             F.lit("01-02-2026").alias("tree_model"), "market_value_mean", "market_value_std", "count_over_days",
             "adj_close")).alias("body"))
-    scored, rejects = scoring.score_with_version(store, bodies, read_table(spark, medium, "market_quotes"))
+    registry = spark.createDataFrame([(1, "01-02-2026", "1.0", "with_market")], MODEL_SCORES)
+    scored, rejects = scoring.score_with_version(store, bodies, read_table(spark, medium, "market_quotes"), registry)
     joined = scored.join(test.select(F.col("id").alias("request_id"), "price"), "request_id").cache()
     assert joined.count() == test.count() and rejects.count() == 0
     low, high = train.agg(F.min("price"), F.max("price")).first()
