@@ -6,6 +6,9 @@ the payload of a record that a filter drops is skipped unread. So are all payloa
 requested schema has no ``payload`` column. ``write.format("warc")`` adds records to a new
 folder; only files that a successful write names in its manifest are read.
 
+Each record is a gzip member of its own, as usual for archives, so any gzip reader can unpack
+a file. The member's header also holds its length: a payload is skipped without unpacking it.
+
 Paths may lie in any file system that pyarrow knows.
 """
 
@@ -15,7 +18,9 @@ import base64
 import hashlib
 import json
 import re
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +39,11 @@ SCHEMA = ("record_id string, record_type string, target_uri string, refers_to st
 _MANIFEST = "manifest.json"
 # Rows of a batch that the reader passes on, and about the bytes of their payloads.
 _BATCH_ROWS, _BATCH_BYTES = 1000, 8 << 20
+# A member's header: gzip with an extra field, then that field's size, name and content, the member's length.
+_MEMBER = struct.Struct("<10sH2sHQ")
+_GZIP = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff"
+# Compressed bytes that are unpacked at a time.
+_PIECE = 1 << 11
 _HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
             "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
 
@@ -120,33 +130,39 @@ class WarcReader(DataSourceReader):
                 buffer, start = file.read(max(b - a, 1 << 16)), a
             return buffer[a - start:b - start]
 
-        def block(a: int) -> tuple[dict[str, str], int]:
-            """The header lines from a on, and where their body begins."""
-            size = 1 << 12
-            while (close := (head := have(a, min(a + size, end))).find(b"\r\n\r\n")) < 0:
-                if a + size >= end:
-                    raise ValueError(f"no end of headers after byte {a}")
-                size *= 4
-            lines = head[:close].decode().split("\r\n")[1:]
-            return dict(line.split(": ", 1) for line in lines), a + close + 4
+        def unpacked(a: int, b: int) -> Iterator[bytes]:
+            decoder = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            for piece in range(a, b, _PIECE):
+                yield decoder.decompress(have(piece, min(piece + _PIECE, b)))
 
         while at < end:
-            headers, body = block(at)
-            at = body + int(headers["Content-Length"]) + 4
+            begin, at = at, at + _MEMBER.unpack(have(at, at + _MEMBER.size))[-1]
+            pieces = unpacked(begin, at)
+            headers, rest = _header_block(b"", pieces)
             row = {n: headers.get(h) for n, h in _HEADERS.items()}
             row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
             if any(row[n] not in values for n, values in self.wanted.items()):
                 continue
             if "payload_bytes" in self.names or "payload" in self.names:
-                http, payload = block(body)
+                http, rest = _header_block(rest, pieces)
                 row["payload_bytes"] = int(http["Content-Length"])
                 if "payload" in self.names and row["record_type"] == "response":
-                    row["payload"] = have(payload, at - 4)
+                    row["payload"] = b"".join([rest, *pieces])[:row["payload_bytes"]]
                     if payload_digest(row["payload"]) != row["payload_digest"]:
                         raise ValueError(f"payload of {row['record_id']} doesn't match its digest")
             yield row
 
 
+def _header_block(data: bytes, pieces: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
+    """The header lines that ``data`` and the pieces after it begin with, and what was unpacked beyond them."""
+    while (close := data.find(b"\r\n\r\n")) < 0:
+        more = next(pieces, None)
+        if more is None:
+            raise ValueError("a record's headers have no end")
+        data += more
+    return dict(line.split(": ", 1) for line in data[:close].decode().split("\r\n")[1:]), data[close + 4:]
+
+
 class WarcWriter(DataSourceArrowWriter):
     def __init__(self, path: str):
         self.path = path
@@ -155,11 +171,12 @@ class WarcWriter(DataSourceArrowWriter):
         """One new file for each attempt of a task; those of failed attempts are in no manifest."""
         store, inside = _open(self.path)
         store.create_dir(inside)
-        name = f"{uuid.uuid4().hex}.warc"
-        with store.open_output_stream(f"{inside}/{name}") as file:
+        name = f"{uuid.uuid4().hex}.warc.gz"
+        # Without the setting, pyarrow would compress the whole file again because of its name.
+        with store.open_output_stream(f"{inside}/{name}", compression=None) as file:
             for batch in iterator:
                 for row in batch.to_pylist():
-                    file.write(_record(row))
+                    file.write(_packed(_record(row)))
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
@@ -186,6 +203,14 @@ def _record(row: dict) -> bytes:
     return b"".join([b"WARC/1.1\r\n", "\r\n".join(lines).encode(), b"\r\n\r\n", http, payload, b"\r\n\r\n"])
 
 
+def _packed(record: bytes) -> bytes:
+    """The record as a gzip member that tells its own length."""
+    packer = zlib.compressobj(1, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = packer.compress(record) + packer.flush()
+    end = struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+    return _MEMBER.pack(_GZIP, 12, b"ML", 8, _MEMBER.size + len(body) + len(end)) + body + end
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 

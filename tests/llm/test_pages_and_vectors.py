@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -40,6 +43,13 @@ def test_archive_filters_and_columns(spark, pages):
         warc.EqualTo(("payload_bytes",), 1)]
 
 
+def test_archives_are_ordinary_gzip_files(spark, pages):
+    path = warc.archive(warc.page_records(pages))
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in Path(path).glob("*.warc.gz"))
+    assert plain.count(b"WARC/1.1\r\nWARC-Type: ") == 6
+    assert b"\r\n\r\n" + b"z" * 200_000 + b"\r\n\r\n" in plain
+
+
 def test_no_pages(spark, pages):
     assert warc.read_archive(spark, warc.archive(warc.page_records(pages.limit(0)))).count() == 0
     assert urls.judge(pages.limit(0)).count() == 0
