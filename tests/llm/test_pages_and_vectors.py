@@ -73,6 +73,18 @@ def test_url_verdicts(spark):
     assert found[5].words == "casino bets example com" and found[6].words == "school museum example com"
 
 
+def test_unlisted_words_are_learnt_from_pages(spark):
+    # Sites and texts are made up: unwanted sites with known names use words that name another site.
+    rows = [(f"http://{name}{i}.example.com/a", "zakłady ruletka stavki teraz") for i in range(10) for name in ("casino-bets", "poker-slots")]
+    rows += [(f"http://garden{i}.example.com/a", "tomato seeds and ruletka teraz" if i == 0 else "tomato seeds teraz") for i in range(100)]
+    rows += [("http://ruletkastavki.example.com/a", "hello"), ("http://tomatoseeds.example.com/a", "hello"), ("http://neverseen.example.com/b", "hello")]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string")
+    found = {r.host.split(".")[0]: r for r in urls.judge(pages, rules=[]).collect()}
+    assert found["ruletkastavki"].words == "ruletka stavki example com"
+    assert {k: found[k].verdict for k in ("ruletkastavki", "tomatoseeds", "neverseen", "casino-bets1", "garden1")} == {
+        "ruletkastavki": "block", "tomatoseeds": "allow", "neverseen": "allow", "casino-bets1": "block", "garden1": "allow"}
+
+
 def test_top_k_matches_all_products(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 300)
     monkeypatch.setattr(nearest, "LEAF_ROWS", 16)
