@@ -1,9 +1,10 @@
 """Secret scan: known key shapes, and strings whose characters look random.
 
 Known shapes are key assignments, access keys and long hexadecimal runs. Other
-candidates are long strings with letters and digits: a window slides over each,
-and the string is reported if the Shannon entropy of some window reaches the
-limit of the string's character class. When the window moves, only the counts of
+candidates are long strings with letters: a window slides over each, and the
+string is reported if the Shannon entropy of some window reaches the limit of
+the string's character class. The limits are so low that hardly any random string
+misses them; names, words and paths are told apart by their shape. When the window moves, only the counts of
 the character that enters and of the one that leaves change the entropy's sum.
 
 Everything is one projection of native expressions: no shuffle, no Python.
@@ -24,11 +25,15 @@ SHAPES = {
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
 # Character class of a whole candidate: pattern, least entropy of a window in bits. The first that fits counts.
-CLASSES = [(r"^[0-9A-Fa-f-]+$", 3.3), (r"^[a-z0-9_/-]+$", 3.9), (r"^[A-Z0-9_/-]+$", 3.9), (r"^", 4.0)]
-# Strings that are never secrets: UUIDs, paths, stand-ins for real values, runs of the alphabet or of digits.
+# 99% of windows of uniformly random characters reach these limits: of 16, 32 (base32) and 62 different ones.
+CLASSES = [(r"^[0-9A-Fa-f-]+$", 2.9), (r"^[a-z0-9_/-]+$", 3.34), (r"^[A-Z0-9_/-]+$", 3.34), (r"^", 3.64)]
+# A word or a name in camel case, with a number after it. Repeated groups are possessive: others need a deep stack on long strings.
+_NAME = r"[A-Z]{0,15}+[a-z]*+(?:[A-Z][a-z]++)*+[0-9]*+"
+# Strings that are never secrets: UUIDs, paths, names and words, stand-ins for real values, runs of the alphabet or of digits.
 ALLOWED = [
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$",
+    r"^/?([a-z0-9_-]++/)++[a-z0-9_-]*+$",
+    rf"^{_NAME}(?:[+/_-]++{_NAME})*+$",
     r"(?i)example|sample|placeholder|dummy|changeme|your[_-]",
     r"(?i)abcdefgh|01234567|12345678",
 ]
@@ -51,7 +56,7 @@ def scan_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame
     for rank, kind in enumerate(kinds):
         found = _with_spans(found, kind, rank, *SHAPES[kind])
     found = _with_spans(found, "entropy", len(kinds), CANDIDATE, 0, WINDOW, keep=lambda s: (
-        s.rlike("[0-9]") & s.rlike("[A-Za-z]") & _looks_random(s, allowed)))
+        s.rlike("[A-Za-z]") & _looks_random(s, allowed)))
     based = found.select("doc_id", "entropy", F.array_sort(F.concat(*kinds)).alias("base"))
     return based.select("doc_id", "base", F.filter("entropy", lambda e: ~F.exists(
         "base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"]))).alias("added"))
