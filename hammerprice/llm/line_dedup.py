@@ -34,8 +34,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     lines = materialize(_lines(docs), "lines")
     code = ["code_a", "code_b"]
-    numbers = consecutive_ids(lines.groupBy(*code).count().where("count > 1").select(*code), code, F.lit(0), "rank0")
-    ranked = materialize(lines.join(numbers, code).drop(*code), "ranked-lines")
+    # A row that occurs twice has its lines in the same places, which count once.
+    place = F.xxhash64(*_DOC, "at")
+    repeated = lines.groupBy(*code).agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other")
+    numbers = consecutive_ids(repeated.select(*code), code, F.lit(0), "rank0")
+    ranked = materialize(lines.join(numbers, code).drop(*code).dropDuplicates([*_DOC, "at"]), "ranked-lines")
     levels = min_words.bit_length()
     for level in range(1, levels):
         ranked = materialize(_double(ranked, level), "ranked-lines")
