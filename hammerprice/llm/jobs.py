@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.llm import bpe, decontaminate, language_model, line_dedup, nearest, secrets, simhash, toxicity, urls, warc
+from hammerprice.llm import (
+    alignment, bpe, decontaminate, language_model, line_dedup, main_text, nearest, secrets, simhash, toxicity, urls, warc)
 from hammerprice.sources.tables import read_table
 
 
@@ -123,3 +124,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, by rule or by the words of its host and path."""
     return urls.judge(read_table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page without the site's template, and its length."""
+    return main_text.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common the linked pairs of ids are.
+
+    ``first`` is the path of a byte-level BPE file, ``second`` that of a SentencePiece model; by default
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in $TOKENIZER_DIR.
+    """
+    at = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+    models = alignment.read_models(first or at("byte_bpe_50k.json"), second or at("piece_bpe_32k.model"))
+    return alignment.align_corpus(read_table(spark, folder, "documents"), models)
