@@ -15,7 +15,7 @@ broadcast ever holds the counts of all pairs.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -32,9 +32,15 @@ from pyspark.sql import functions as F
 from hammerprice.session import materialize
 
 # Bytes of text that are aligned together. Their distinct words are aligned once.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20
+# Words that are encoded in one call.
+BLOCK_WORDS = 4000
 # Products added up at once.
 PRODUCTS = 1 << 20
+# How a byte-level BPE of this kind cuts texts before merging.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACE = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]"
+_LONG_GAP = re.compile(r"\s{5000}")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -49,9 +55,11 @@ class Rows(NamedTuple):
     @staticmethod
     def of(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Rows:
         """From (row, column, value) entries; equal places are added up."""
-        order = np.lexsort((columns, rows))
-        rows, columns, values = rows[order], columns[order], values[order]
-        first = np.flatnonzero(np.r_[True, (np.diff(rows) != 0) | (np.diff(columns) != 0)][:len(rows)])
+        place = rows * (1 + columns.max(initial=0)) + columns
+        if (steps := np.diff(place)).min(initial=0) < 0:
+            order = np.argsort(place)
+            rows, columns, values, steps = rows[order], columns[order], values[order], np.diff(place[order])
+        first = np.flatnonzero(np.r_[True, steps != 0][:len(rows)])
         values = np.add.reduceat(values, first) if len(first) else values
         return Rows(np.searchsorted(rows[first], np.arange(n_rows + 1)), columns[first], values)
 
@@ -112,35 +120,58 @@ def align(a: np.ndarray, b: np.ndarray, bytes_a: np.ndarray, bytes_b: np.ndarray
 
 
 class Tokenizers:
-    """A byte-level BPE (tokenizers library) and a SentencePiece model, with the bytes of each token."""
+    """A byte-level BPE (in the tokenizers library's format) and a SentencePiece model, with the bytes of each token."""
 
     def __init__(self, first: str, second: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(first)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=second)
+        self.first = first
+        spec = json.loads(first)
+        vocabulary, special = spec["model"]["vocab"], {t["content"] for t in spec["added_tokens"]}
+        # The character that stands for each byte: printable ones for themselves, others from 256 on.
         shown = {*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = [x for x in range(256) if x not in shown]
         byte_of = {chr(x): x for x in shown} | {chr(256 + i): x for i, x in enumerate(hidden)}
-        vocabulary = self.a.get_vocab()
         self.bytes_a = [b""] * (1 + max(vocabulary.values()))
         for token, i in vocabulary.items():
-            self.bytes_a[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+            if token not in special:
+                self.bytes_a[i] = bytes(byte_of[c] for c in token)
+        # Ids of such a vocabulary are in the order of its merges. Special tokens' strings are plain text.
+        self.a = Encoding("first", pat_str=_PARTS, mergeable_ranks={b: i for i, b in enumerate(self.bytes_a) if b}, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=second)
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
         self.bytes_b = [piece(i) for i in range(len(self.b))]
         self.size_a, self.size_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Ids of both tokenizers for a space and each word, and whether both give back its bytes."""
-        with_space = [" " + w for w in words]
-        a = [e.ids for e in self.a.encode_batch(with_space, add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1) if words else []
-        back = lambda ids, table: b"".join([table[i] for i in ids])
-        sound = [back(x, self.bytes_a) == w.encode() == back(y, self.bytes_b) for w, x, y in zip(with_space, a, b)]
-        return a, b, np.array(sound, bool)
+    def _encode_gaps(self, text: str) -> list[int]:
+        """The same ids from the slower library, which bears white space of any length."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.first)
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids a and b of a space and each word, one after the other, how many each word has, and whether both give back its bytes.
+
+        Words are encoded in one text, as no token reaches over the space before a word. Where a text doesn't come back
+        whole, its halves are tried.
+        """
+        text = " " + " ".join(words)
+        a = np.array(self._encode_gaps(text) if _LONG_GAP.search(text) else self.a.encode_ordinary(text), np.int64)
+        b = np.array(self.b.encode(text[1:]), np.int64)
+        ends = np.cumsum(np.fromiter((1 + len(w.encode()) for w in words), np.int64, len(words)))
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        at_a, at_b = (np.searchsorted(x, ends) for x in (ends_a, ends_b))
+        back = lambda ids, table: b"".join([table[i] for i in ids.tolist()])
+        if back(a, self.bytes_a) == text.encode() == back(b, self.bytes_b) and (ends_a[at_a] == ends).all() and (ends_b[at_b] == ends).all():
+            return a, b, np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1), np.ones(len(words), bool)
+        if len(words) == 1:
+            none = np.zeros(1, np.int64)
+            return none[:0], none[:0], none, none, np.zeros(1, bool)
+        half = len(words) // 2
+        return tuple(map(np.concatenate, zip(self.encode(words[:half]), self.encode(words[half:]))))
 
 
 @lru_cache(maxsize=1)
@@ -200,16 +231,31 @@ def _align_batches(batches: Iterator[pa.RecordBatch], models: tuple[str, bytes])
             at = to
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at the single spaces between other characters; NULL and empty texts have no words."""
+    texts = pc.fill_null(texts, "")
+    odd = pc.or_(pc.match_substring_regex(texts, f"^{_SPACE}|{_SPACE}$|{_SPACE} | {_SPACE}"), pc.equal(texts, ""))
+    plain = pc.split_pattern(texts.filter(pc.invert(odd)), " ")
+    rest = pa.array([_WORD_GAP.split(t) if t else [] for t in texts.filter(odd).to_pylist()], plain.type)
+    order = np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([plain, rest]).take(pa.array(np.argsort(order)))
+
+
 def _align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[list[str], bytes, bytes, np.ndarray, np.ndarray]:
     """Digests, the words of each text, the links of each word, and how many texts hold each linked pair."""
-    known: dict[str, int] = {}
-    in_texts = [np.array([known.setdefault(w, len(known)) for w in _WORD_GAP.split(t)] if (t := text.as_py()) else [], np.int32) for text in texts]
-    ids_a, ids_b, sound = tokenizers.encode(list(known))
-    del known
-    sizes_a, sizes_b = (np.fromiter(map(len, ids), np.int64, len(ids)) * sound for ids in (ids_a, ids_b))
-    flat = lambda ids: np.array([i for x, good in zip(ids, sound) if good for i in x], np.int64)
-    a, b = flat(ids_a), flat(ids_b)
-    del ids_a, ids_b
+    lists = split_words(texts)
+    lengths, coded = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().dictionary_encode()
+    known = coded.dictionary.to_pylist()
+    # Words with white space at an end stand alone, so that it never meets the space of the next.
+    alone = np.array([w[0].isspace() or w[-1].isspace() for w in known], bool)
+    order = np.argsort(alone, kind="stable")
+    joined = len(order) - int(alone.sum())
+    blocks = [order[i:min(i + BLOCK_WORDS, joined)] for i in range(0, joined, BLOCK_WORDS)] + np.split(order[joined:], len(order) - joined or 1)
+    parts = [tokenizers.encode([known[i] for i in block]) for block in blocks if len(block)]
+    nothing = (np.empty(0, np.int64),) * 4 + (np.empty(0, bool),)
+    a, b, sizes_a, sizes_b, sound = map(np.concatenate, zip(nothing, *parts))
+    all_words = np.argsort(order)[coded.indices.to_numpy()] if len(order) else np.empty(0, np.int64)
+    del lists, coded, known
     groups = align(a, b, tokenizers.size_a[a], tokenizers.size_b[b], _row_numbers(sizes_a))
     words = len(sound)
 
@@ -223,13 +269,16 @@ def _align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[list[str], by
     pairs, pair_of = np.unique((keys[row] & 0xFFFFFFFF) << 32 | links.columns, return_inverse=True)
     by_word = Rows.of(keys[row] >> 32, pair_of, links.values, words)
 
+    # Texts with a word that doesn't come back whole have no tokens.
+    ends = np.r_[0, np.cumsum(lengths)]
+    whole = (lengths > 0) & (np.diff(np.r_[0, np.cumsum(~sound[all_words])][ends]) == 0)
+    all_words, lengths = all_words[np.repeat(whole, lengths)], lengths * whole
+    ends = np.r_[0, np.cumsum(lengths)]
     shown = _group_texts(groups, words)
-    whole = [bool(len(w)) and bool(sound[w].all()) for w in in_texts]
-    digests = [hashlib.sha256(";".join([shown[i] for i in w.tolist()]).encode()).hexdigest() if ok else "" for w, ok in zip(in_texts, whole)]
-    in_texts = [w if ok else w[:0] for w, ok in zip(in_texts, whole)]
-    lengths = np.fromiter(map(len, in_texts), np.int64, len(in_texts))
-    all_words = np.concatenate([*in_texts, np.empty(0, np.int32)])
-    in_text = Rows.of(_row_numbers(lengths), all_words.astype(np.int64), np.ones(len(all_words), np.int64), len(lengths))
+    digests = [hashlib.sha256(";".join([shown[i] for i in all_words[x:y].tolist()]).encode()).hexdigest() if y > x else ""
+               for x, y in zip(ends, ends[1:])]
+    del shown
+    in_text = Rows.of(_row_numbers(lengths), all_words, np.ones(len(all_words), np.int64), len(lengths))
     n_docs = np.zeros(len(pairs), np.int64)
     step = 256
     for at in range(0, len(lengths), step):
