@@ -152,20 +152,20 @@ class Tokenizers:
         tokenizer.encode_special_tokens = True
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids a and b of a space and each word, one after the other, how many each word has, and whether both give back its bytes.
 
         Words are encoded in one text, as no token reaches over the space before a word. Where a text doesn't come back
         whole, its halves are tried.
         """
-        text = " " + " ".join(words)
+        text = " " + " ".join(words.to_pylist())
         a = np.array(self._encode_gaps(text) if _LONG_GAP.search(text) else self.a.encode_ordinary(text), np.int64)
         b = np.array(self.b.encode(text[1:]), np.int64)
-        ends = np.cumsum(np.fromiter((1 + len(w.encode()) for w in words), np.int64, len(words)))
+        ends = np.cumsum(1 + pc.binary_length(words).to_numpy().astype(np.int64))
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         at_a, at_b = (np.searchsorted(x, ends) for x in (ends_a, ends_b))
-        back = lambda ids, table: b"".join([table[i] for i in ids.tolist()])
-        if back(a, self.bytes_a) == text.encode() == back(b, self.bytes_b) and (ends_a[at_a] == ends).all() and (ends_b[at_b] == ends).all():
+        # The first vocabulary has every byte, so its tokens always give back the text.
+        if b"".join([self.bytes_b[i] for i in b.tolist()]) == text.encode() and (ends_a[at_a] == ends).all() and (ends_b[at_b] == ends).all():
             return a, b, np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1), np.ones(len(words), bool)
         if len(words) == 1:
             none = np.zeros(1, np.int64)
@@ -245,13 +245,12 @@ def _align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[list[str], by
     """Digests, the words of each text, the links of each word, and how many texts hold each linked pair."""
     lists = split_words(texts)
     lengths, coded = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().dictionary_encode()
-    known = coded.dictionary.to_pylist()
     # Words with white space at an end stand alone, so that it never meets the space of the next.
-    alone = np.array([w[0].isspace() or w[-1].isspace() for w in known], bool)
+    alone = pc.match_substring_regex(coded.dictionary, f"^{_SPACE}|{_SPACE}$").to_numpy(zero_copy_only=False)
     order = np.argsort(alone, kind="stable")
-    joined = len(order) - int(alone.sum())
-    blocks = [order[i:min(i + BLOCK_WORDS, joined)] for i in range(0, joined, BLOCK_WORDS)] + np.split(order[joined:], len(order) - joined or 1)
-    parts = [tokenizers.encode([known[i] for i in block]) for block in blocks if len(block)]
+    known, joined = coded.dictionary.take(pa.array(order)), len(order) - int(alone.sum())
+    cuts = [*range(0, joined, BLOCK_WORDS), *range(joined, len(order) + 1)]
+    parts = [tokenizers.encode(known.slice(i, j - i)) for i, j in zip(cuts, cuts[1:])]
     nothing = (np.empty(0, np.int64),) * 4 + (np.empty(0, bool),)
     a, b, sizes_a, sizes_b, sound = map(np.concatenate, zip(nothing, *parts))
     all_words = np.argsort(order)[coded.indices.to_numpy()] if len(order) else np.empty(0, np.int64)
@@ -274,8 +273,8 @@ def _align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[list[str], by
     whole = (lengths > 0) & (np.diff(np.r_[0, np.cumsum(~sound[all_words])][ends]) == 0)
     all_words, lengths = all_words[np.repeat(whole, lengths)], lengths * whole
     ends = np.r_[0, np.cumsum(lengths)]
-    shown = _group_texts(groups, words)
-    digests = [hashlib.sha256(";".join([shown[i] for i in all_words[x:y].tolist()]).encode()).hexdigest() if y > x else ""
+    shown = np.array([*_group_texts(groups, words), ""], object)
+    digests = [hashlib.sha256(";".join(shown[all_words[x:y]]).encode()).hexdigest() if y > x else ""
                for x, y in zip(ends, ends[1:])]
     del shown
     in_text = Rows.of(_row_numbers(lengths), all_words, np.ones(len(all_words), np.int64), len(lengths))
@@ -296,9 +295,10 @@ def _align_texts(texts: pa.Array, tokenizers: Tokenizers) -> tuple[list[str], by
 
 def _group_texts(groups: Aligned, words: int) -> list[str]:
     """Each word's ids in groups, as ``a1,a2|b1;a3|b2``."""
+    names = np.array(list(map(str, range(1 + max(groups.a.max(initial=0), groups.b.max(initial=0))))), object)
     parts = []
     for ids, group in ((groups.a, groups.group_a), (groups.b, groups.group_b)):
-        texts, ends = list(map(str, ids.tolist())), np.searchsorted(group, np.arange(len(groups.text_of_group) + 1)).tolist()
+        texts, ends = names[ids].tolist(), np.searchsorted(group, np.arange(len(groups.text_of_group) + 1)).tolist()
         parts.append([texts[i] if j - i == 1 else ",".join(texts[i:j]) for i, j in zip(ends, ends[1:])])
     both = [f"{x}|{y}" for x, y in zip(*parts)]
     ends = np.searchsorted(groups.text_of_group, np.arange(words + 1)).tolist()
