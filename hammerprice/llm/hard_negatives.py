@@ -52,8 +52,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
 
     near = _search(_pack(anchors, BLOCK_ROWS, "anchors"), shards, positives)
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
-    near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives).groupBy("anchor_id").agg(
-        F.collect_list("vec_id").alias("positive_ids"), F.collect_list("score").alias("positive_scores"))
+    near = materialize(near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives).groupBy("anchor_id").agg(
+        F.collect_list("vec_id").alias("positive_ids"), F.collect_list("score").alias("positive_scores")), "positives")
     with_ranges = anchors.join(near, anchors["vec_id"] == near["anchor_id"]).drop("anchor_id")
 
     far = _search(_pack(with_ranges, BLOCK_ROWS, "ranges", (low_percent, high_percent)), shards, negatives)

@@ -61,8 +61,8 @@ CONTENT_WORDS = set("article post entry story content".split())
 
 @lru_cache(maxsize=20_000)
 def _look(tag: str, names: str) -> tuple[str, str]:
-    """How an element looks, without numbers, and what its names say: content, noise, head or nothing."""
-    classes = [re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()) for name in names.split()]
+    """How an element looks, without long numbers, and what its names say: content, noise, head or nothing."""
+    classes = [re.findall(r"[a-z]+|(?<!\d)\d{1,2}(?!\d)", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()) for name in names.split()]
     look = " ".join([tag, *sorted("-".join(c) for c in classes if c)])
     noisy = [c for c in classes if not NOISE_WORDS.isdisjoint(c)]
     if tag in NOISE_TAGS:
