@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import itertools
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hammerprice.operators.features import LABEL, encoding_pipeline, encoding_stages
+from hammerprice.operators import boosting
+from hammerprice.operators.dataset import numeric_features
+from hammerprice.operators.features import LABEL, TARGET_ENCODED, encoding_pipeline
 
 TEST_SHARE = 0.2
 DEFAULT_FOLDS = 5
@@ -28,9 +28,8 @@ DEFAULT_DRAWS = 5
 LEARNING_RATE_BOUNDS = (0.01, 0.1)
 DEPTH_BOUNDS = (3, 15)
 TREE_BOUNDS = (10, 100)
-# Candidate fits submitted to the cluster at once. Each fit is its own sequence of
-# Spark jobs, so concurrent fits keep executors busy between one fit's small jobs.
-DEFAULT_PARALLELISM = 8
+# Share of the rows on which a single fit tries how many trees serve best.
+VALIDATION_SHARE = 0.1
 _UNIT = 1 << 40
 
 
@@ -57,20 +56,37 @@ def train_test_split(rows: DataFrame, seed: int, folds: int = DEFAULT_FOLDS) ->
     })
 
 
-def booster(params: BoostParams, seed: int) -> GBTRegressor:
-    """Squared-loss boosted trees. Spark fits each later tree to twice the residual, so the
-    step is half the learning rate to shrink trees as the learning rate describes."""
-    return GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction", lossType="squared",
-                        stepSize=params.learning_rate / 2.0, maxDepth=params.max_depth,
-                        maxIter=params.num_trees, seed=int(seed))
+def _encoded(fit_on: DataFrame, rows: DataFrame, variant: str, part: int, held: F.Column) -> tuple[PipelineModel, DataFrame, boosting.Layout, int]:
+    """Encoders fitted on some rows, all rows as one part to boost, the layout of their features and its size."""
+    encoders = encoding_pipeline(variant).fit(fit_on)
+    groups, at = [], len(numeric_features(variant))
+    for labels in encoders.stages[1].labelsArray:
+        groups.append((at, len(labels)))
+        at += len(labels)
+    encoded = encoders.transform(rows).select(
+        F.lit(part).alias("part"), "features", F.col(LABEL).alias("label"), F.coalesce(held, F.lit(False)).alias("held"))
+    size = at + len(TARGET_ENCODED)
+    return encoders, encoded, boosting.make_layout(encoded.where("NOT held"), groups, size), size
 
 
-def price_pipeline(variant: str, params: BoostParams, seed: int) -> Pipeline:
-    return Pipeline(stages=[*encoding_stages(variant), booster(params, seed)])
+def fit_price_model(train: DataFrame, variant: str, params: BoostParams, seed: int, validate: bool = True) -> PipelineModel:
+    """Encoders and boosted trees fitted on all rows of ``train``.
 
-
-def fit_price_model(train: DataFrame, variant: str, params: BoostParams, seed: int) -> PipelineModel:
-    return price_pipeline(variant, params, seed).fit(train)
+    With ``validate``, a second model leaves out a tenth of the rows. Both grow in the same passes, and the model
+    keeps as many trees as served the second best on the rows it never saw: none, if the mean price is best.
+    """
+    encoders, rows, layout, size = _encoded(train, train, variant, 0, F.lit(False))
+    layouts = {0: layout}
+    if validate:
+        held = _unit_hash(seed, "validation") < VALIDATION_SHARE
+        _, trial, layouts[1], _ = _encoded(train.where(~held), train, variant, 1, held)
+        rows = rows.unionByName(trial)
+    models = boosting.boost(rows, layouts, [(params.learning_rate, params.max_depth)], params.num_trees)
+    model = models[0, 0]
+    if validate and (1, 0) in models:
+        model.trees = model.trees[:int(np.argmin(models[1, 0].errors))]
+    trees = boosting.spark_model(train.sparkSession, model, layout, params.learning_rate, params.max_depth, size, LABEL)
+    return PipelineModel([*encoders.stages, trees])
 
 
 def rmse(predictions: DataFrame, label: str = LABEL) -> F.Column:
@@ -91,49 +107,25 @@ def draw_grid(seed: int, draws: int = DEFAULT_DRAWS, lr_bounds=LEARNING_RATE_BOU
     return [BoostParams(float(a), int(b), int(c)) for a, b, c in itertools.product(rates, depths, trees)]
 
 
-def tune_price_model(train: DataFrame, variant: str, seed: int, draws: int = DEFAULT_DRAWS,
-                     folds: int = DEFAULT_FOLDS, parallelism: int = DEFAULT_PARALLELISM,
+def tune_price_model(train: DataFrame, variant: str, seed: int, draws: int = DEFAULT_DRAWS, folds: int = DEFAULT_FOLDS,
                      **bounds) -> tuple[list[tuple[BoostParams, float]], PipelineModel]:
     """Score every candidate by mean fold RMSE; refit the rank-1 candidate on all train rows.
 
-    The encoders do not depend on the boosting parameters, so each fold's
-    encoders are fitted once on that fold's training part and its encoded rows
-    are cached. A boosted model with fewer trees is the start of one with more,
-    so each rate and depth is fitted once per fold, with the most trees drawn,
-    and the errors of all smaller models are read from its stages. Fits run
-    ``parallelism`` at a time.
+    The encoders do not depend on the boosting parameters, so they are fitted once per fold, on its training part.
+    A model with fewer trees is the start of one with more, so each rate and depth is grown once per fold, with the
+    most trees drawn, and smaller models are scored on the way. All of them grow in the same passes over the rows.
     """
     grid = draw_grid(seed, draws, **bounds)
-    candidates = list(dict.fromkeys(grid))
-    data = train.cache()
-    encoded = []
+    shapes = list(dict.fromkeys((p.learning_rate, p.max_depth) for p in grid))
+    rows, layouts = None, {}
     for k in range(folds):
-        fit_part = data.where(F.col("fold") != k)
-        encoders = encoding_pipeline(variant).fit(fit_part)
-        encoded.append((encoders.transform(fit_part).select("features", LABEL).cache(),
-                        encoders.transform(data.where(F.col("fold") == k)).select("features", LABEL).cache()))
-
-    most = max(p.num_trees for p in candidates)
-    shapes = list(dict.fromkeys((p.learning_rate, p.max_depth) for p in candidates))
-
-    def staged_rmse(task: tuple[tuple[float, int], int]) -> list[float]:
-        (rate, depth), k = task
-        fit_rows, held = encoded[k]
-        model = booster(BoostParams(rate, depth, most), seed).fit(fit_rows)
-        return [math.sqrt(e) for e in model.evaluateEachIteration(held, "squared")]
-
-    tasks = list(itertools.product(shapes, range(folds)))
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        staged = dict(zip(tasks, pool.map(staged_rmse, tasks)))
-    for fit_rows, held in encoded:
-        fit_rows.unpersist()
-        held.unpersist()
-    scores = {p: float(np.mean([staged[(p.learning_rate, p.max_depth), k][p.num_trees - 1] for k in range(folds)]))
-              for p in candidates}
-    results = [(p, scores[p]) for p in grid]
+        _, encoded, layouts[k], _ = _encoded(train.where(F.col("fold") != k), train, variant, k, F.col("fold") == k)
+        rows = encoded if rows is None else rows.unionByName(encoded)
+    models = boosting.boost(rows, layouts, shapes, max(p.num_trees for p in grid))
+    scores = {p: float(np.mean([math.sqrt(models[k, shapes.index((p.learning_rate, p.max_depth))].errors[p.num_trees]) for k in range(folds)]))
+              for p in grid}
     best = sorted(scores, key=lambda p: (scores[p], p.num_trees, p.max_depth, p.learning_rate))[0]
-    final = fit_price_model(data, variant, best, seed)
-    return results, final
+    return [(p, scores[p]) for p in grid], fit_price_model(train, variant, best, seed, validate=False)
 
 
 def rank_results(results: list[tuple[BoostParams, float]]) -> list[tuple[BoostParams, float, int]]:

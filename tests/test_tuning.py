@@ -36,7 +36,7 @@ def _brute_force(train, variant, seed, draws, folds):
     for params in dict.fromkeys(training.draw_grid(seed, draws, **BOUNDS)):
         per_fold = []
         for k in range(folds):
-            model = training.fit_price_model(train.where(F.col("fold") != k), variant, params, seed)
+            model = training.fit_price_model(train.where(F.col("fold") != k), variant, params, seed, validate=False)
             per_fold.append(training.evaluate_rmse(model.transform(train.where(F.col("fold") == k))))
         scores[params] = float(np.mean(per_fold))
     return scores
@@ -45,8 +45,7 @@ def _brute_force(train, variant, seed, draws, folds):
 def test_search_matches_brute_force(spark):
     split = training.train_test_split(_rows(spark), seed=11, folds=2)
     train = split.where(F.col("split") == "train").cache()
-    results, final = training.tune_price_model(train, "without_market", 11, draws=2, folds=2, parallelism=4,
-                                               **BOUNDS)
+    results, final = training.tune_price_model(train, "without_market", 11, draws=2, folds=2, **BOUNDS)
     expected = _brute_force(train, "without_market", 11, 2, 2)
     assert len(results) == 8
     for params, score in results:
@@ -55,7 +54,8 @@ def test_search_matches_brute_force(spark):
     best = [p for p, _, r in ranked if r == 1][0]
     assert best == min(expected, key=lambda p: (expected[p], p.num_trees, p.max_depth, p.learning_rate))
     booster = final.stages[-1]
-    assert (booster.getMaxDepth(), booster.getNumTrees) == (best.max_depth, best.num_trees)
+    # The first tree is the mean.
+    assert (booster.getMaxDepth(), booster.getNumTrees) == (best.max_depth, best.num_trees + 1)
 
 
 def test_split_is_independent_of_partitioning(spark):
