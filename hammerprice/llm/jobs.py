@@ -48,32 +48,25 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     ``vocabulary`` is the path of a vocabulary file; by default ``word_bpe_49k.json`` in $TOKENIZER_DIR.
     """
     rules = bpe.read_vocabulary(vocabulary or default_vocabulary())
-    documents = read_table(spark, folder, "documents")
-    return _token_digests(bpe.decode(bpe.encode(documents, rules), rules))
+    return bpe.round_trip(read_table(spark, folder, "documents"), rules, _token_digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _token_digests(decoded: DataFrame) -> DataFrame:
+def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) for rows (doc_id, ids, text)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in batches:
-            ids, texts = batch.column(1), batch.column(2).to_pylist()
-            flat = ids.flatten().to_numpy().astype("<u4")
-            ends = np.cumsum([0, *ids.value_lengths().to_pylist()])
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(np.diff(ends).astype(np.int64)),
-                pa.array([digest(flat[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.string()),
-                pa.array([digest(t.encode()) for t in texts], pa.string()),
-            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    id_type = decoded.schema["doc_id"].dataType.simpleString()
-    return decoded.select("doc_id", "ids", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    for batch in batches:
+        ids, texts = batch.column(1), batch.column(2).to_pylist()
+        flat = ids.flatten().to_numpy().astype("<u4")
+        ends = np.cumsum([0, *ids.value_lengths().to_pylist()])
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array(np.diff(ends).astype(np.int64)),
+            pa.array([digest(flat[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.string()),
+            pa.array([digest(t.encode()) for t in texts], pa.string()),
+        ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

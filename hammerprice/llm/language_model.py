@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.llm.batches import smaller
+from hammerprice.llm.frequent import frequent_words
 from hammerprice.session import materialize
 
 STATES = 8
@@ -34,6 +35,7 @@ ENDINGS = 256
 SHIPPED = 100_000
 UNSEEN = 0.1
 # Training sequences are cut into pieces of this many tokens, and worked on in groups of about so many tokens.
+# Each piece also reads the first token of the next, so no transition is lost.
 PIECE = 128
 _GROUP = 1 << 17
 # Most frequent symbols whose neighbourhoods give the states a start.
@@ -90,7 +92,7 @@ def likelihoods(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select("doc_id", held_out.alias("held_out"), "text")
     counts = materialize(word_counts(texts.where("NOT held_out").select("text")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SHIPPED).toArrow()
+    top = frequent_words(counts, SHIPPED)
     known = Words(pa.array(top.column("word").to_pylist(), pa.string()), top.column("n").to_numpy(), np.zeros(ENDINGS))
     known.shared = _shared_weights(counts, known)
 
@@ -111,7 +113,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts; the empty word stands for a text's end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches):
             yield pa.RecordBatch.from_arrays(tokens(batch.column(0)).flatten().value_counts().flatten(), ["word", "n"])
 
     return texts.mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -122,7 +124,7 @@ def _shared_weights(counts: DataFrame, known: Words) -> np.ndarray:
     frequent = known.words[:FREQUENT]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches):
             others = batch.filter(pc.invert(pc.is_in(batch.column(0), frequent)))
             symbol = endings(others.column(0)) - FREQUENT
             sums = np.bincount(symbol, others.column(1).to_numpy(), ENDINGS).astype(float), np.bincount(symbol, minlength=ENDINGS)
@@ -186,8 +188,11 @@ class Markov:
         start, move = start + 1, move + 1
         return Markov(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
-    def expected(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Expected counts of sequences: emissions, then transitions, then starts, with a column for each state."""
+    def expected(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opens: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+        """Expected counts of sequences: emissions, then transitions, then starts, with a column for each state.
+
+        Starts count only for sequences that open a text. The last token of one that goes on is counted with the next.
+        """
         n, active = int(sizes.sum()), _active(sizes)
         first = np.r_[0, np.cumsum(active)]
         flat = np.concatenate([symbols[starts[:a] + t] for t, a in enumerate(active)])
@@ -212,8 +217,10 @@ class Markov:
             moves += before.T @ weighted
             back = weighted @ self.move.T
         state[:len(back)] *= back
+        opening = state[:len(opens)][opens].sum(0)
+        state[first[sizes[goes_on] - 1] + np.flatnonzero(goes_on)] = 0
         emitted = np.stack([np.bincount(flat, column, _SYMBOLS) for column in state.T], 1).astype(float)
-        return np.vstack([emitted, moves * self.move, state[:active[0]].sum(0)])
+        return np.vstack([emitted, moves * self.move, opening])
 
     def log_likelihood(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Log10 probability of whole sequences, given from the longest to the shortest."""
@@ -249,15 +256,16 @@ def train(coded: DataFrame, states: int = STATES, steps: int = STEPS) -> Markov:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = np.zeros((_SYMBOLS + states + 1, states))
-            for batch in batches:
+            for batch in smaller(batches):
                 symbols, ends = _sequences(batch.column(0))
                 pieces = -(-np.diff(ends) // PIECE)
                 starts = np.repeat(ends[:-1], pieces) + PIECE * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-                sizes = np.minimum(PIECE, np.repeat(ends[1:], pieces) - starts)
+                rest = np.repeat(ends[1:], pieces) - starts
+                sizes, opens, goes_on = np.minimum(PIECE + 1, rest), starts == np.repeat(ends[:-1], pieces), rest > PIECE
                 order = np.argsort(-sizes, kind="stable")
                 for at in range(0, len(order), _GROUP // PIECE):
                     part = order[at:at + _GROUP // PIECE]
-                    total += shared.value.expected(symbols, starts[part], sizes[part])
+                    total += shared.value.expected(symbols, starts[part], sizes[part], opens[part], goes_on[part])
             seen = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *map(pa.array, total[seen].T)], ["id", *columns])
 
@@ -273,7 +281,7 @@ def _first_model(coded: DataFrame, states: int) -> Markov:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, single = np.zeros(_SEEDS * _SEEDS), np.zeros(_SYMBOLS)
-        for batch in batches:
+        for batch in smaller(batches):
             symbols, ends = _sequences(batch.column(0))
             single += np.bincount(symbols, minlength=_SYMBOLS)
             inner = np.ones(len(symbols), bool)
@@ -311,7 +319,7 @@ def score(coded: DataFrame, model: Markov) -> DataFrame:
     kept = ["row", "doc_id", "held_out", "n_tokens", "known", "all_log", "share_log"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches):
             symbols, ends = _sequences(batch.column(len(kept)))
             sizes = np.diff(ends)
             order = np.argsort(-sizes, kind="stable")
