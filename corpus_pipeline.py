@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded): the token ids of each text, and what they stand for."""
     rules = bpe.read_vocabulary(jobs.default_vocabulary())
-    return bpe.decode(bpe.encode(docs, rules), rules).select(
+    return bpe.round_trip(docs, rules).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.col("text").alias("decoded"))
 
 
