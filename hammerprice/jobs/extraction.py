@@ -18,6 +18,15 @@ def parse_listings(spark: SparkSession, folder: str, legacy: bool = False) -> Da
     return extract.parse_listings(_fragments(spark, folder), legacy)
 
 
+def parse_listings_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows as the old extraction wrote them: no colours, and the first five digits as postal code."""
+    return parse_listings(spark, folder, legacy=True)
+
+
+def extract_location_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    return extract_location(spark, folder, legacy=True)
+
+
 def extract_detail_fields(spark: SparkSession, folder: str) -> DataFrame:
     return extract.extract_detail_fields(_fragments(spark, folder))
 

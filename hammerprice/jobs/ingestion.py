@@ -91,6 +91,17 @@ def market_snapshot(spark: SparkSession, folder: str, as_of=market.DEFAULT_AS_OF
     return market.market_snapshot(prepared, read_table(spark, folder, "market_quotes"), as_of, legacy)
 
 
+def market_snapshot_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The index level that the older scoring path attached: the first close since a fixed day."""
+    return market_snapshot(spark, folder, legacy=True)
+
+
+def repair_listings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Corrects stored colours and postal codes from re-fetched pages; returns the corrected rows."""
+    store = TableStore(spark, store_root or scratch_path(spark, "store"), folder)
+    return store.correct("listings", ingest.repaired_listings(store.read("listings"), read_table(spark, folder, "listing_fragments")))
+
+
 def run_nightly(spark: SparkSession, folder: str, crawl_id: int | None = None, store_root: str | None = None,
                 as_of=market.DEFAULT_AS_OF) -> nightly.IngestResult:
     crawl = latest_crawl(spark, folder) if crawl_id is None else crawl_id

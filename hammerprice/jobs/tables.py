@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.operators import dataset, facets, market, registry
+from hammerprice.operators import dataset, deals, facets, market, registry
 from hammerprice.sources.tables import read_table, typed_listings as typed_view
 
 
@@ -94,7 +94,17 @@ def clean_feature_rows(spark: SparkSession, folder: str, variant: str = "with_ma
     return rows.select("id", F.lit(variant).alias("variant"))
 
 
-def clean_feature_rows_both(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature row keys of both variants."""
-    return clean_feature_rows(spark, folder, "with_market").unionByName(
-        clean_feature_rows(spark, folder, "without_market"))
+def good_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Auctions that sold below their vehicle's market value."""
+    return deals.good_deals(read_table(spark, folder, "listings"), read_table(spark, folder, "valuations"))
+
+
+def make_price_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Auctions, share sold and median price of each make by month."""
+    return deals.make_price_trends(read_table(spark, folder, "listings"))
+
+
+def training_rows_per_vin_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored rows stand behind each vehicle's one training row."""
+    return deals.training_rows_per_vin(
+        read_table(spark, folder, "listings"), read_table(spark, folder, "valuations"), training_set_with_market(spark, folder))

@@ -30,10 +30,37 @@ def extract_listing_urls(index_pages: DataFrame, base_url: str = DEFAULT_BASE_UR
         F.concat(F.lit(base_url), F.col("path")).alias("url"))
 
 
+def _place_in_filter(words: int) -> tuple[Column, Column]:
+    """The word and the bit of a URL in a filter of 64-bit words."""
+    h = F.xxhash64("url")
+    return F.pmod(h, F.lit(words)).cast("int"), F.pmod(F.shiftright(h, 32), F.lit(64)).cast("int")
+
+
+def url_filter(candidates: DataFrame, words: int) -> DataFrame:
+    """A Bloom filter of the candidates' URLs: one row with an array of 64-bit words."""
+    word, bit = _place_in_filter(words)
+    bits = candidates.select(word.alias("id"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits")).groupBy("id").agg(
+        F.bit_or("bits").alias("bits"))
+    filled = candidates.sparkSession.range(words).join(bits, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("w"))
+    return filled.agg(F.transform(F.array_sort(F.collect_list("w")), lambda w: w["bits"]).alias("filter"))
+
+
+def stored_matches(candidates: DataFrame, listings: DataFrame) -> DataFrame:
+    """Stored URLs that a filter of the candidates lets through: all that equal one, and very few others.
+
+    The filter is applied where the stored table is read, so its other URLs are never moved.
+    """
+    # About 16 bits for each candidate; at most 8 MB.
+    words = min(1 << 20, max(1 << 10, 1 << (candidates.count() // 4).bit_length()))
+    word, bit = _place_in_filter(words)
+    found = F.bit_get(F.get(url_filter(candidates, words).scalar(), word), bit)
+    return listings.select("url").where(F.col("url").isNotNull() & (found == 1))
+
+
 def new_listing_urls(candidates: DataFrame, listings: DataFrame) -> DataFrame:
     """Candidates whose URL equals no stored URL, byte for byte; repeats kept."""
-    stored = listings.select("url").where(F.col("url").isNotNull())
-    return candidates.join(stored, "url", "left_anti").select(*candidates.columns)
+    candidates = materialize(candidates, "candidates")
+    return candidates.join(stored_matches(candidates, listings), "url", "left_anti").select(*candidates.columns)
 
 
 def ingest_cutoff(index_pages: DataFrame, new_urls: DataFrame) -> DataFrame:
@@ -72,6 +99,23 @@ def latest_fragments(fragments: DataFrame) -> DataFrame:
         "url", *[F.col(f"f.{c}").alias(c) for c in cols])
 
 
+def repaired_listings(listings: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Stored listings whose latest fetched page tells another postal code or colour, with the values corrected.
+
+    A value that the page lacks stays as stored, and so do all other columns.
+    """
+    repaired = ["location", "exterior_color", "interior_color"]
+    wanted = fragments.join(listings.select("url").distinct(), "url", "left_semi")
+    latest = latest_fragments(wanted)
+    # Written without the markup, so that only these few columns are joined.
+    parsed = materialize(latest.select("url", *listing_fields(latest)).select("url", *[F.nullif(F.col(c), F.lit("")).alias(f"_{c}") for c in repaired]), "reparsed")
+    joined = listings.join(parsed, "url")
+    changed = F.lit(False)
+    for c in repaired:
+        changed = changed | (F.col(f"_{c}").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_{c}")))
+    return joined.where(changed).select(*[F.coalesce(f"_{c}", c).alias(c) if c in repaired else F.col(c) for c in listings.columns])
+
+
 def parse_candidates(candidates: DataFrame, fragments: DataFrame, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
     """(parsed listing fields per candidate URL, page rejects with the failing fragment).
 

@@ -148,8 +148,8 @@ def snapshot_level(quotes: DataFrame, as_of=DEFAULT_AS_OF, legacy: bool = False)
 
 
 def market_snapshot(requests: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF, legacy: bool = False) -> DataFrame:
-    """The snapshot level for every request with a VIN; a supplied adj_close wins."""
+    """The snapshot level for every request with a VIN; a supplied adj_close wins, but not with legacy."""
     level = snapshot_level(quotes, as_of, legacy).scalar()
     with_vin = requests.where(F.col("has_vin"))
-    supplied = F.col("adj_close") if "adj_close" in requests.columns else F.lit(None).cast("double")
+    supplied = F.col("adj_close") if "adj_close" in requests.columns and not legacy else F.lit(None).cast("double")
     return with_vin.select("request_id", F.coalesce(supplied, level).alias("adj_close"))

@@ -92,12 +92,30 @@ class TableStore:
         return rows.drop("attempt")
 
     def read(self, name: str, exclude: str | None = None) -> DataFrame:
-        """The base table (if any) followed by committed appended rows, without the batch column."""
-        schema = self.schemas[name]
-        added = self.appended(name, exclude).select(*[f.name for f in schema.fields])
-        if self.base_folder is None:
-            return added
-        return read_table(self.spark, self.base_folder, name).unionByName(added)
+        """The base table (if any) followed by committed appended rows, without the batch column.
+
+        Rows with a stored correction are replaced by the latest one of their id.
+        """
+        columns = [f.name for f in self.schemas[name].fields]
+        rows = self.appended(name, exclude).select(*columns)
+        if self.base_folder is not None:
+            rows = read_table(self.spark, self.base_folder, name).unionByName(rows)
+        if not self._corrections(name):
+            return rows
+        latest = self.appended(f"{name}_corrections").groupBy("id").agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")
+        return rows.join(latest.select("id"), "id", "left_anti").select(*columns).unionByName(latest)
+
+    def _corrections(self, name: str) -> int:
+        """How many batches of corrections a table has."""
+        self.schemas[f"{name}_corrections"] = self.schemas[name]
+        return self.committed().where(F.col("batch").startswith(f"{name}-corrections-")).count()
+
+    def correct(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stores corrected rows of a table, which are read in place of the old ones from now on; returns them."""
+        key = f"{name}-corrections-{self._corrections(name) + 1:08d}"
+        self.write_batch(f"{name}_corrections", key, rows)
+        self.commit(key)
+        return self.batch(f"{name}_corrections", key)
 
     def batch(self, name: str, key: str) -> DataFrame:
         """Rows one batch wrote to a table: this object's attempt if it wrote one, else the committed one."""

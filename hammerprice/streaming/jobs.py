@@ -53,6 +53,12 @@ def stream_store(spark: SparkSession, root: str, base_folder: str | None) -> Tab
     return TableStore(spark, root, base_folder, STREAM_SCHEMAS)
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams started from now on keep their state in RocksDB, so seen keys don't fill the executors' memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _run(spark: SparkSession, landing: str, schema: T.StructType, checkpoint: str, handle,
          available_now: bool = True, max_files: int | None = None, once_per: list[str] | None = None):
     """Run ``handle`` on each micro-batch of the files landing in a folder.
@@ -67,6 +73,7 @@ def _run(spark: SparkSession, landing: str, schema: T.StructType, checkpoint: st
         reader = reader.option("maxFilesPerTrigger", max_files)
     rows = reader.parquet(landing)
     if once_per:
+        _keep_state_on_disk(spark)
         rows = rows.dropDuplicates(once_per)
     stream = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = stream.trigger(availableNow=True).start() if available_now else stream.start()
@@ -133,6 +140,7 @@ def run_latest_fetch(spark: SparkSession, landing: str, store: TableStore, check
         key = f"fetch-{i}"
         _once(store, key, lambda: store.write_batch("fetch_updates", key, updates))
 
+    _keep_state_on_disk(spark)
     stream = latest_fetch_stream(fetches).writeStream.outputMode("update").foreachBatch(handle).option(
         "checkpointLocation", checkpoint)
     query = stream.trigger(availableNow=True).start()
