@@ -8,6 +8,7 @@ extraction that follows stays in native expressions.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -37,102 +38,99 @@ VOID_TAGS = frozenset(
 FRAGMENT_STRUCT = T.StructType([T.StructField(c, T.StringType()) for c in FRAGMENT_COLUMNS])
 
 
-class _Element:
-    __slots__ = ("tag", "inner_start", "inner_end", "children")
+def _steps(path: str) -> tuple[tuple[str, int], ...]:
+    found = (re.fullmatch(r"(\w+)(?:\[(\d+)\])?", step) for step in path.split("/"))
+    return tuple((m[1], int(m[2] or 1)) for m in found)
 
-    def __init__(self, tag: str, inner_start: int):
-        self.tag = tag
-        self.inner_start = inner_start
-        self.inner_end: int | None = None
-        self.children: list[_Element] = []
 
+# Each fragment's path from the top of the page, and every path on the way to one.
+_WANTED = {_steps(f"{ROOT_PATH}/{path}"): name for name, path in FRAGMENT_PATHS.items()}
+_ON_THE_WAY = {path[:n] for path in _WANTED for n in range(len(path) + 1)}
 
-class _TreeBuilder(HTMLParser):
-    """Element tree with the source offsets of each element's inner markup."""
 
-    def __init__(self, text: str):
-        super().__init__(convert_charrefs=False)
-        self._line_starts = [0]
-        for i, ch in enumerate(text):
-            if ch == "\n":
-                self._line_starts.append(i + 1)
-        self.root = _Element("#document", 0)
-        self._stack = [self.root]
-
-    def _offset(self) -> int:
-        line, col = self.getpos()
-        return self._line_starts[line - 1] + col
-
-    def handle_starttag(self, tag, attrs):
-        start = self._offset()
-        node = _Element(tag, start + len(self.get_starttag_text() or ""))
-        self._stack[-1].children.append(node)
-        if tag in VOID_TAGS:
-            node.inner_end = node.inner_start
-        else:
-            self._stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        start = self._offset()
-        node = _Element(tag, start + len(self.get_starttag_text() or ""))
-        node.inner_end = node.inner_start
-        self._stack[-1].children.append(node)
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag == tag:
-                end = self._offset()
-                for node in self._stack[depth + 1:]:
-                    node.inner_end = None
-                self._stack[depth].inner_end = end
-                del self._stack[depth:]
-                return
+_PLAIN_TAG = re.compile(r'<([a-zA-Z][a-zA-Z0-9]*)(?:\s+[a-zA-Z-]+="[^"]*")*(/?)>')
 
 
-def _steps(path: str) -> list[tuple[str, int]]:
-    out = []
-    for step in path.split("/"):
-        if "[" in step:
-            name, index = step[:-1].split("[")
-            out.append((name, int(index)))
-        else:
-            out.append((step, 1))
-    return out
+class _Complete(Exception):
+    """All fragments are found; the rest of the page needn't be read."""
 
 
-_ROOT_STEPS = _steps(ROOT_PATH)
-_FRAGMENT_STEPS = {name: _steps(path) for name, path in FRAGMENT_PATHS.items()}
+class _Cutter(HTMLParser):
+    """Follows the open elements through a page and notes where the wanted ones begin and end.
 
+    Children are only counted along the wanted paths. An element that another's end tag closes has no end of its own.
+    """
 
-def _walk(node: _Element | None, steps: list[tuple[str, int]]) -> _Element | None:
-    for name, index in steps:
-        if node is None:
-            return None
-        matches = [c for c in node.children if c.tag == name]
-        node = matches[index - 1] if len(matches) >= index else None
-    return node
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=False)
+        self.html, self.found = html, {}
+        self._shift = self._at = 0
+        # Open elements: tag, path if it leads to a fragment, number of children by tag, start of the inner markup.
+        self._open: list[tuple[str, tuple | None, dict[str, int], int]] = [("", (), {}, 0)]
+        try:
+            self.feed(html)
+            # What is left is parsed anew from its own start.
+            self._shift = len(html) - len(self.rawdata)
+            self.close()
+        except _Complete:
+            pass
+
+    def updatepos(self, i: int, j: int) -> int:
+        return j
+
+    def parse_starttag(self, i: int) -> int:
+        plain = _PLAIN_TAG.match(self.rawdata, i)
+        if plain is None or (tag := plain[1].lower()) in self.CDATA_CONTENT_ELEMENTS:
+            self._at = self._shift + i
+            return super().parse_starttag(i)
+        # Most tags are written plainly. Their attributes don't matter here, so they needn't be parsed.
+        self._enter(tag, not plain[2] and tag not in VOID_TAGS, self._shift + plain.end())
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        self._at = self._shift + i
+        return super().parse_endtag(i)
+
+    def _enter(self, tag: str, has_end: bool, start: int) -> None:
+        _, path, children, _ = self._open[-1]
+        own = None
+        if path is not None:
+            children[tag] = number = children.get(tag, 0) + 1
+            own = (*path, (tag, number))
+            own = own if own in _ON_THE_WAY else None
+        if has_end:
+            self._open.append((tag, own, {}, start))
+        elif own in _WANTED:
+            self._keep(own, start, start)
+
+    def _keep(self, path: tuple, start: int, end: int) -> None:
+        self.found[_WANTED[path]] = self.html[start:end]
+        if len(self.found) == len(_WANTED):
+            raise _Complete
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._enter(tag, tag not in VOID_TAGS, self._at + len(self.get_starttag_text() or ""))
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self._enter(tag, False, self._at + len(self.get_starttag_text() or ""))
+
+    def handle_endtag(self, tag: str) -> None:
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth][0] == tag:
+                _, path, _, start = self._open[depth]
+                del self._open[depth:]
+                if path in _WANTED:
+                    self._keep(path, start, self._at)
+                return
 
 
 def cut_fragments(html: str | None) -> dict[str, str | None]:
     """The five fragments of one page; NULL for a missing path or an unclosed element."""
-    empty = {name: None for name in FRAGMENT_COLUMNS}
-    if html is None:
-        return empty
     try:
-        builder = _TreeBuilder(html)
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        return empty
-    base = _walk(builder.root, _ROOT_STEPS)
-    out = {}
-    for name in FRAGMENT_COLUMNS:
-        node = _walk(base, _FRAGMENT_STEPS[name])
-        if node is None or node.inner_end is None:
-            out[name] = None
-        else:
-            out[name] = html[node.inner_start:node.inner_end]
-    return out
+        found = _Cutter(html).found if html is not None else {}
+    except AssertionError:  # the parser's answer to a broken declaration
+        found = {}
+    return {name: found.get(name) for name in FRAGMENT_COLUMNS}
 
 
 def _cut_batch(html: pd.Series) -> pd.DataFrame:
