@@ -226,12 +226,14 @@ def persist_model(spark: SparkSession, folder: str, variant: str = DEFAULT_VARIA
     One row: the saved version, variant, registry id and path, the background
     size, the number of rows compared and the largest absolute difference.
     """
-    _, model_store = stores(spark, folder, root)
+    table_store, model_store = stores(spark, folder, root)
+    # The id that the next registered run gets.
+    registry_id = 1 + (table_store.read("model_scores").agg(F.max("id")).first()[0] or 0)
     rows = materialize(split_rows(spark, folder, variant, seed), "split-rows")
     model = training.fit_price_model(rows.where(F.col("split") == "train"), variant, DEFAULT_FIT, seed)
     background = train_plan.explanation_background(rows, seed)
     version = train_plan.version_of(DEFAULT_AS_OF)
-    artifact = model_store.save(model, background, version, variant, 1)
+    artifact = model_store.save(model, background, version, variant, registry_id)
     resolved = model_store.resolved().where((F.col("version") == version) & (F.col("variant") == variant)).first()
     loaded = model_store.load(resolved["artifact"])
     test = rows.where(F.col("split") == "test")

@@ -80,3 +80,9 @@ def test_scoring_requests_built_from_listings(spark, medium):
     stats = joined.agg(F.min("prediction"), F.max("prediction"), F.corr("prediction", "price")).first()
     assert low <= stats[0] and stats[1] <= high
     assert stats[2] > 0.3
+
+
+def test_persisted_model_takes_the_next_registry_id(spark, medium):
+    saved = models.persist_model(spark, medium).first()
+    assert saved["registry_id"] == read_table(spark, medium, "model_scores").agg(F.max("id")).first()[0] + 1
+    assert saved["rows_compared"] > 0 and saved["max_abs_diff"] < 1e-9 and 0 < saved["background_rows"] <= 100
