@@ -12,6 +12,8 @@ Everything is one projection of native expressions: no shuffle, no Python.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ SHAPES = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
+# The letter that stands for a count of 0; those after it stand for 1, 2 and so on.
+_ZERO = 65
 # Character class of a whole candidate: pattern, least entropy of a window in bits. The first that fits counts.
 # 99% of windows of uniformly random characters reach these limits: of 16, 32 (base32) and 62 different ones.
 CLASSES = [(r"^[0-9A-Fa-f-]+$", 2.9), (r"^[a-z0-9_/-]+$", 3.34), (r"^[A-Z0-9_/-]+$", 3.34), (r"^", 3.64)]
@@ -98,23 +102,32 @@ def _looks_random(s: Column, allowed: list[str]) -> Column:
 
 
 def highest_entropy(s: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits, of any ``window`` consecutive characters; 0 for shorter strings."""
-    weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-
-    def step(acc: Column, i: Column) -> Column:
-        before = F.substring(s, F.greatest(i - window, F.lit(0)) + 1, F.least(i, F.lit(window)))
-        leaves = F.when(i >= window, F.substring(s, i - window + 1, F.lit(1))).otherwise(F.lit(""))
-        enters = F.substring(s, i + 1, F.lit(1))
-        gone = _count(before, leaves)
-        here = _count(before, enters) - F.when(leaves == enters, F.lit(1)).otherwise(F.lit(0))
-        total = acc["total"] - F.when(i >= window, weight(gone) - weight(gone - 1)).otherwise(F.lit(0.0)) + weight(here + 1) - weight(here)
-        return F.struct(total.alias("total"), F.when(i >= window - 1, F.greatest(
-            acc["best"], F.log2(F.lit(float(window))) - total / window)).otherwise(acc["best"]).alias("best"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.when(F.char_length(s) >= window, F.aggregate(
-        F.sequence(F.lit(0), F.char_length(s) - 1), start, step, lambda acc: acc["best"])).otherwise(F.lit(0.0))
-
-
-def _count(text: Column, char: Column) -> Column:
-    return F.char_length(text) - F.char_length(F.replace(text, char, F.lit("")))
+    """Highest Shannon entropy, in bits, of any ``window`` consecutive characters of ASCII text; 0 for shorter strings.
+
+    One walk over the characters. The state holds the last ``window`` characters, and how often each ASCII
+    character occurs among them, as a text with one letter per count: a step changes two of its letters.
+    """
+    place = lambda char: F.ascii(char) + 1
+    count = lambda counts, char: F.ascii(F.substr(counts, place(char), F.lit(1))) - _ZERO
+    put = lambda counts, char, n: F.overlay(counts, F.char(n + _ZERO), place(char), F.lit(1))
+    # What the n-th occurrence of a character adds to the sum of n * log2(n).
+    terms = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    adds = F.array(*[F.lit(b - a) for a, b in zip(terms, terms[1:])])
+
+    def step(acc: Column, enters: Column) -> Column:
+        full = F.char_length(acc["last"]) == window
+        leaves = F.substr(acc["last"], F.lit(1), F.lit(1))
+        gone = count(acc["counts"], leaves)
+        rest = F.when(full, put(acc["counts"], leaves, gone - 1)).otherwise(acc["counts"])
+        here = count(rest, enters)
+        return F.struct(
+            F.concat(F.when(full, F.substr(acc["last"], F.lit(2))).otherwise(acc["last"]), enters).alias("last"),
+            put(rest, enters, here + 1).alias("counts"),
+            (acc["total"] - F.when(full, F.get(adds, gone - 1)).otherwise(F.lit(0.0)) + F.get(adds, here)).alias("total"),
+            # The sum before this step; the last one is added at the end.
+            F.when(full, F.least(acc["least"], acc["total"])).otherwise(acc["least"]).alias("least"))
+
+    start = F.struct(F.lit("").alias("last"), F.lit(chr(_ZERO) * 128).alias("counts"), F.lit(0.0).alias("total"),
+                     F.lit(terms[-1]).alias("least"))
+    return F.when(F.char_length(s) >= window, F.aggregate(F.split(s, ""), start, step, lambda acc: F.lit(
+        math.log2(window)) - F.least(acc["least"], acc["total"]) / window)).otherwise(F.lit(0.0))
