@@ -83,6 +83,11 @@ def extract_auction_date(spark: SparkSession, folder: str) -> DataFrame:
     return extract.extract_auction_date(_fragments(spark, folder))
 
 
+def extraction_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pages of each month lack each field, to notice when the site's pages change."""
+    return extract.extraction_health(_fragments(spark, folder))
+
+
 def extract_page_fragments(spark: SparkSession, folder: str) -> DataFrame:
     return page_fragments.extract_page_fragments(read_table(spark, folder, "listing_pages"))
 

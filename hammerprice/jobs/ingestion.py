@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.operators import ingest, market, requests, valuation
+from hammerprice.operators import ingest, market, rejects, requests, valuation
 from hammerprice.operators.facets import listing_facets
 from hammerprice.plans import nightly
 from hammerprice.schemas import APPENDED_REPLIES
@@ -80,6 +80,37 @@ def append_valuations(spark: SparkSession, folder: str, store_root: str | None =
     return store.batch("valuations", key)
 
 
+def retry_valuations(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Values stored vehicles that have no valuation yet from replies landed since; returns the appended rows.
+
+    ``waiting_lookups`` lists the lookups of the vehicles that still have none.
+    """
+    store = TableStore(spark, store_root or scratch_path(spark, "store"), folder)
+    new = valuation.retried_valuations(store.read("listings"), store.read("valuations"), read_table(spark, folder, "valuation_responses"))
+    key = f"retried-valuations-{uuid.uuid4().hex[:16]}"
+    store.write_batch("valuations", key, ingest.assign_ids(materialize(new, "retried"), store.read("valuations"), ["seq"]))
+    store.commit(key)
+    return store.batch("valuations", key)
+
+
+def waiting_lookups(spark: SparkSession, folder: str, store_root: str, as_of=market.DEFAULT_AS_OF) -> DataFrame:
+    """The valuation lookups to repeat: those of stored listings whose vehicle has no valuation."""
+    store = TableStore(spark, store_root, folder)
+    listings = store.read("listings")
+    return valuation.valuation_lookback(listings, as_of).join(
+        valuation.without_valuation(listings, store.read("valuations")), "vin", "left_semi").select("id", "vin", "mileage", "num_days")
+
+
+def rejected_records(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Stores each landed record that can't be used, once however often this runs; returns all that are stored."""
+    store = TableStore(spark, store_root or scratch_path(spark, "store"))
+    found = rejects.rejected_records(*[read_table(spark, folder, t) for t in ("valuation_responses", "listing_pages", "request_bodies")])
+    key = f"rejected-records-{uuid.uuid4().hex[:16]}"
+    store.write_batch("rejected_records", key, found.join(store.read("rejected_records"), ["source", "record"], "left_anti"))
+    store.commit(key)
+    return store.read("rejected_records")
+
+
 def lookup_valuations(spark: SparkSession, folder: str) -> DataFrame:
     prepared = requests.prepared_requests(requests.load_requests(read_table(spark, folder, "request_bodies")))
     return valuation.lookup_valuations(prepared, read_table(spark, folder, "valuation_responses"))

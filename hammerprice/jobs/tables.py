@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.operators import dataset, deals, facets, market, registry
+from hammerprice.operators import dataset, deals, facets, market, registry, requests
 from hammerprice.sources.tables import read_table, typed_listings as typed_view
 
 
@@ -108,3 +108,14 @@ def training_rows_per_vin_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored rows stand behind each vehicle's one training row."""
     return deals.training_rows_per_vin(
         read_table(spark, folder, "listings"), read_table(spark, folder, "valuations"), training_set_with_market(spark, folder))
+
+
+def resale_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """What each resale of a vehicle gained or lost since its last sale."""
+    return deals.resale_gains(read_table(spark, folder, "listings"))
+
+
+def comparable_sales(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The past sales that are nearest to the car of each scoring request."""
+    asked = requests.prepared_requests(requests.load_requests(read_table(spark, folder, "request_bodies")))
+    return deals.comparable_sales(asked, read_table(spark, folder, "listings"), k)

@@ -1,12 +1,13 @@
-"""Reports over stored auctions: sales below market value, prices by month, and resold vehicles."""
+"""Reports over stored auctions: sales below market value, prices by month, resold vehicles and comparable sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerprice.functions.dates import parse_sale_date
 from hammerprice.functions.numbers import to_decimal_double
+from hammerprice.session import materialize
 
 SOLD = "Sold For"
 
@@ -52,3 +53,67 @@ def training_rows_per_vin(listings: DataFrame, valuations: DataFrame, training_i
     kept = training_ids.select("id", F.lit(True).alias("kept"))
     return both.join(kept, "id", "left").select(
         "vin", "num_listings", "num_valuations", "id", "valuation_id", F.coalesce("kept", F.lit(False)).alias("kept"))
+
+
+def resale_gains(listings: DataFrame) -> DataFrame:
+    """Per sale of a vehicle that was sold before: gain, days and miles since the sale just before it.
+
+    Sales need a positive price, a valid date and a VIN. Each row is compared with its neighbour alone, so a VIN
+    with very many sales is sorted, never gathered.
+    """
+    number = lambda c: to_decimal_double(F.col(c)).alias(c)
+    sales = one_per_auction(listings, "vin", "price", "sold_type", "date", "mileage").where(
+        (F.col("sold_type") == SOLD) & ~F.col("vin").isin("", "None")).select(
+        "id", "vin", number("price"), number("mileage"), parse_sale_date(F.col("date")).alias("date")).where("price > 0 AND date IS NOT NULL")
+    before = F.lag(F.struct("id", "price", "mileage", "date")).over(Window.partitionBy("vin").orderBy("date", "id"))
+    gain = F.col("price") - F.col("before.price")
+    return sales.withColumn("before", before).where("before IS NOT NULL").select(
+        "id", F.col("before.id").alias("previous_id"), "vin", F.datediff("date", "before.date").alias("days"), "price",
+        gain.alias("gain"), (gain / F.col("before.price")).alias("gain_share"), (F.col("mileage") - F.col("before.mileage")).alias("miles"))
+
+
+def comparable_sales(requests: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` past sales of each request's make and model that are nearest in year, then in mileage, then newest.
+
+    ``requests`` has request_id, make, model, year and mileage. Requests are never compared with all sales of their
+    model. Of equal sales (same year and mileage) only the ``k`` newest can be wanted. The number of sales per year
+    tells which years a request needs. In such a year the sales are numbered by mileage, and a request reads the
+    ``k`` numbers on either side of its own mileage.
+    """
+    named = lambda c: F.col(c).isNotNull() & (F.col(c) != "None")
+    car, cell = ["make", "model"], ["make", "model", "year", "mileage"]
+    asked = materialize(requests.where(named("make") & named("model") & F.col("year").isNotNull() & F.col("mileage").isNotNull())
+                        .select("request_id", *cell), "asked")
+    number = lambda c: to_decimal_double(F.col(c)).alias(c)
+    sales = one_per_auction(listings, *cell, "price", "sold_type").where(
+        (F.col("sold_type") == SOLD) & named("make") & named("model")).select("id", *car, number("year"), number("mileage"), number("price"))
+    newest = F.row_number().over(Window.partitionBy(*cell).orderBy(F.desc("id")))
+    sales = materialize(sales.where("price > 0 AND year IS NOT NULL AND mileage IS NOT NULL").withColumn("_n", newest)
+                        .where(F.col("_n") <= k).drop("_n"), "sales")
+
+    # Years to look at: those with fewer than k sales in the years that are nearer.
+    gap = F.abs(F.col("year") - F.col("asked_year"))
+    years = asked.select(*car, F.col("year").alias("asked_year")).distinct().join(
+        sales.groupBy(*car, "year").agg(F.count(F.lit(1)).alias("n")), car).withColumn("year_gap", gap)
+    request_year = Window.partitionBy(*car, "asked_year")
+    years = years.withColumn("nearer", F.sum("n").over(request_year.orderBy("year_gap")) - F.sum("n").over(
+        Window.partitionBy(*car, "asked_year", "year_gap"))).where(F.col("nearer") < k)
+    cells = asked.select(*car, F.col("year").alias("asked_year"), "mileage").distinct()
+    probes = cells.join(years.select(*car, "asked_year", "year", "year_gap"), [*car, "asked_year"])
+
+    # How many sales of the year have at most the request's mileage.
+    marked = sales.select(*cell, F.lit(1).alias("sale"), F.lit(None).cast("double").alias("asked_year"), F.lit(None).cast("double").alias("year_gap"))
+    by_year = Window.partitionBy(*car, "year")
+    at = F.sum("sale").over(by_year.orderBy("mileage", F.desc("sale")).rowsBetween(Window.unboundedPreceding, 0))
+    placed = marked.unionByName(probes.withColumn("sale", F.lit(0))).withColumn("at", at).where("sale = 0")
+    # Ties go to the newest sale: read backwards from the request, then forwards, the newest of equal mileage comes first.
+    place = lambda below, newer: F.struct(F.lit(below).alias("below"), F.row_number().over(by_year.orderBy("mileage", newer)).cast("bigint").alias("place"))
+    numbered = sales.select("id", "price", *cell, place(True, F.asc("id")).alias("_b"), place(False, F.desc("id")).alias("_a")).select(
+        "id", "price", *car, "year", F.col("mileage").alias("sold_mileage"), F.inline(F.array("_b", "_a")))
+    reach = F.transform(F.sequence(F.col("at") - (k - 1), F.col("at") + k), lambda i: F.struct((i <= F.col("at")).alias("below"), i.alias("place")))
+    near = placed.select(*cell, "asked_year", "year_gap", F.inline(reach)).join(numbered, [*car, "year", "below", "place"]).withColumn(
+        "mileage_gap", F.abs(F.col("sold_mileage") - F.col("mileage")))
+    rank = F.row_number().over(Window.partitionBy(*car, "asked_year", "mileage").orderBy("year_gap", "mileage_gap", F.desc("id")))
+    best = near.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        *car, F.col("asked_year").alias("year"), "mileage", "rank", "id", "price", "year_gap", "mileage_gap")
+    return asked.join(best, cell).select("request_id", "rank", "id", "price", "year_gap", "mileage_gap")

@@ -8,10 +8,11 @@ the short extracted fields rather than the page markup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerprice.functions.text import ANY, after_first, field, field_to_dd, rx, strip_space, tail
+from hammerprice.schemas import LISTING_FIELDS
 
 # Month abbreviations of the page's date line, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -259,3 +260,18 @@ def extract_model_year(fragments: DataFrame) -> DataFrame:
 
 def extract_auction_date(fragments: DataFrame) -> DataFrame:
     return extract_columns(fragments, [auction_date(F.col("date_text")).alias("date")])
+
+
+def extraction_health(fragments: DataFrame) -> DataFrame:
+    """Per month and field: pages fetched, how many lack the field, their share, and its change since the month before.
+
+    A jump shows that the site's pages have changed and the field's pattern no longer fits.
+    """
+    # The stored time counts as it is, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+    fields = fragments.select("fetch_id", F.trunc(day, "month").alias("month"), *listing_fields(fragments))
+    lacks = one_per_fetch(fields.select("fetch_id", "month", *[(F.coalesce(c, F.lit("")) == "").alias(c) for c in LISTING_FIELDS]))
+    months = lacks.groupBy("month").agg(F.count(F.lit(1)).alias("pages"), *[F.count_if(c).alias(c) for c in LISTING_FIELDS])
+    long = months.unpivot(["month", "pages"], LISTING_FIELDS, "field", "missing").withColumn("missing_share", F.col("missing") / F.col("pages"))
+    change = F.col("missing_share") - F.lag("missing_share").over(Window.partitionBy("field").orderBy("month"))
+    return long.select("month", "field", "pages", "missing", "missing_share", change.alias("change"))

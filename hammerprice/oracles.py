@@ -33,7 +33,7 @@ def oracle_queries() -> dict[str, str]:
     folder = resources.files("hammerprice.operators") / "sql"
     found = {entry.name[:-4]: entry.read_text() for entry in folder.iterdir() if entry.name.endswith(".sql")}
     # Some queries build on the result of another.
-    for base in ("parse_listings", "training_set_with_market"):
+    for base in ("parse_listings", "training_set_with_market", "load_requests", "load_valuations", "lookup_valuations", "prepare_requests"):
         found = {job: sql.replace(f"{{{base}}}", found[base]) for job, sql in found.items()}
     return found | {job: f"SELECT fetch_id, {columns} FROM (\n{found['parse_listings']}\n)"
                     for job, columns in LISTING_COLUMNS_OF.items()}

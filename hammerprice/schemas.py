@@ -84,6 +84,13 @@ INGEST_REJECTS = T.StructType([
     T.StructField("reason", S),
 ])
 
+# Unusable landed records: table, value of its first column, first reason.
+REJECTED_RECORDS = T.StructType([
+    T.StructField("source", S),
+    T.StructField("record", T.LongType()),
+    T.StructField("reason", S),
+])
+
 TABLES = {
     "listings": LISTINGS,
     "valuations": VALUATIONS,
@@ -95,6 +102,7 @@ TABLES = {
     "request_bodies": REQUEST_BODIES,
     "market_quotes": MARKET_QUOTES,
     "ingest_rejects": INGEST_REJECTS,
+    "rejected_records": REJECTED_RECORDS,
 }
 
 # Which valuation reply became which stored valuation.
