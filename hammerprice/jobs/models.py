@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hammerprice.functions.dates import parse_sale_date
 from hammerprice.operators import scoring, training
 from hammerprice.operators.dataset import numeric_features
 from hammerprice.operators.features import (
@@ -21,6 +22,8 @@ DEFAULT_SEED = 7
 DEFAULT_VARIANT = "with_market"
 # A fit with these parameters takes seconds on the sample folders.
 DEFAULT_FIT = training.BoostParams(learning_rate=0.1, max_depth=4, num_trees=10)
+# Ranges are as narrow as the model is good, so theirs grows more trees.
+RANGE_FIT = training.BoostParams(learning_rate=0.1, max_depth=4, num_trees=40)
 
 
 def split_rows(spark: SparkSession, folder: str, variant: str = DEFAULT_VARIANT, seed: int = DEFAULT_SEED,
@@ -98,6 +101,33 @@ def tune_price_model(spark: SparkSession, folder: str, variant: str = DEFAULT_VA
         "learning_rate double, max_depth int, num_trees int, cv_rmse double, rank int")
 
 
+def backtest_price_model(spark: SparkSession, folder: str, variant: str = DEFAULT_VARIANT,
+                         params: training.BoostParams = DEFAULT_FIT) -> DataFrame:
+    """How well a model fitted on the auctions of earlier years prices those of each next year."""
+    sold = read_table(spark, folder, "listings", ["id", "date"]).select("id", F.year(parse_sale_date(F.col("date"))).alias("sold_year"))
+    rows = materialize(training_set(spark, folder, variant).join(sold.where("sold_year IS NOT NULL"), "id"), "dated-rows")
+    return spark.createDataFrame(training.backtest_price_model(rows, variant, params),
+                                 "test_year int, n_train bigint, n_test bigint, rmse double, mean_rmse double")
+
+
+def price_ranges(spark: SparkSession, folder: str, variant: str = DEFAULT_VARIANT, seed: int = DEFAULT_SEED,
+                 coverage: float = 0.8, params: training.BoostParams = RANGE_FIT) -> DataFrame:
+    """A range around each test row's price that holds the true one with the given share."""
+    rows = materialize(split_rows(spark, folder, variant, seed), "split-rows")
+    return training.price_ranges(rows, variant, params, seed, coverage)
+
+
+def price_drivers(spark: SparkSession, folder: str, variant: str = DEFAULT_VARIANT, seed: int = DEFAULT_SEED,
+                  params: training.BoostParams = DEFAULT_FIT) -> DataFrame:
+    """What drives prices: mean dollars per feature group over all training-set rows."""
+    rows = materialize(split_rows(spark, folder, variant, seed), "split-rows")
+    model = training.fit_price_model(rows.where(F.col("split") == "train"), variant, params, seed)
+    _, store = stores(spark, folder)
+    artifact = store.save(model, train_plan.explanation_background(rows, seed), train_plan.version_of(DEFAULT_AS_OF), variant, 0)
+    scored = model.transform(rows).select(F.col("id").alias("request_id"), F.lit(variant).alias("variant"), F.lit(artifact).alias("artifact"), "features")
+    return scoring.price_drivers(scoring.group_contributions(store, scored))
+
+
 def explanation_background(spark: SparkSession, folder: str, variant: str = DEFAULT_VARIANT,
                            seed: int = DEFAULT_SEED) -> DataFrame:
     return train_plan.explanation_background(split_rows(spark, folder, variant, seed), seed)

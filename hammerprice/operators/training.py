@@ -30,6 +30,8 @@ DEPTH_BOUNDS = (3, 15)
 TREE_BOUNDS = (10, 100)
 # Share of the rows on which a single fit tries how many trees serve best.
 VALIDATION_SHARE = 0.1
+# Values of percentile_approx: ranks are off by at most one in this many rows.
+_RANK_ACCURACY = 10_000
 _UNIT = 1 << 40
 
 
@@ -136,3 +138,45 @@ def rank_results(results: list[tuple[BoostParams, float]]) -> list[tuple[BoostPa
     for r, i in enumerate(order, start=1):
         ranks[i] = r
     return [(p, s, ranks[i]) for i, (p, s) in enumerate(results)]
+
+
+def backtest_price_model(rows: DataFrame, variant: str, params: BoostParams) -> list[tuple[int, int, int, float, float]]:
+    """(year, rows before, rows in it, RMSE, RMSE of the mean price) for each year of sale that has earlier ones.
+
+    Each year's model and encoders see earlier rows alone. The models of all years grow in the same passes.
+    ``rows`` has ``sold_year`` beside the features.
+    """
+    counts = sorted((r["sold_year"], r["count"]) for r in rows.groupBy("sold_year").count().collect())
+    parts, layouts = None, {}
+    for year, _ in counts[1:]:
+        earlier, so_far = rows.where(F.col("sold_year") < year), rows.where(F.col("sold_year") <= year)
+        _, encoded, layouts[year], _ = _encoded(earlier, so_far, variant, year, F.col("sold_year") == year)
+        parts = encoded if parts is None else parts.unionByName(encoded)
+    if parts is None:
+        return []
+    models = boosting.boost(parts, layouts, [(params.learning_rate, params.max_depth)], params.num_trees)
+    found, before = [], counts[0][1]
+    for year, n in counts[1:]:
+        errors = models[year, 0].errors
+        found.append((year, before, n, math.sqrt(errors[-1]), math.sqrt(errors[0])))
+        before += n
+    return found
+
+
+def price_ranges(split_rows: DataFrame, variant: str, params: BoostParams, seed: int, coverage: float) -> DataFrame:
+    """(id, price, prediction, low, high) of the test rows; ``coverage`` of all true prices lie between low and high.
+
+    One fold of the train rows is kept from the model. How far the model is off on those rows, in proportion to the
+    price it gives, sets both ends of the range, so dear cars have wider ranges.
+    """
+    train = split_rows.where("split = 'train'")
+    model = fit_price_model(train.where("fold != 0"), variant, params, seed)
+    # A model can price a car near 0 or below; such a price has the range of one at a tenth of the mean.
+    least = 0.1 * (train.agg(F.avg(LABEL)).first()[0] or 0.0)
+    size = F.greatest(F.col("prediction"), F.lit(least))
+    off = (F.col(LABEL) - F.col("prediction")) / size
+    tail = (1 - coverage) / 2
+    ends = model.transform(train.where("fold = 0")).agg(F.percentile_approx(off, [tail, 1 - tail], _RANK_ACCURACY)).first()[0] or [0.0, 0.0]
+    return model.transform(split_rows.where("split = 'test'")).select(
+        "id", F.col(LABEL).alias("price"), "prediction", (F.col("prediction") + min(ends[0], 0.0) * size).alias("low"),
+        (F.col("prediction") + max(ends[1], 0.0) * size).alias("high"))
