@@ -1,13 +1,15 @@
 """WARC archives as a Spark data source, and the archiving of web pages.
 
-``spark.read.format("warc")`` plans one partition per archive file. Filters on the record
-type and other headers are handled while reading: a record's headers are parsed first, and
-the payload of a record that a filter drops is skipped unread. So are all payloads if the
-requested schema has no ``payload`` column. ``write.format("warc")`` adds records to a new
-folder; only files that a successful write names in its manifest are read.
+``spark.read.format("warc")`` plans one partition per archive file. Files may be plain or
+gzip, with one record or many in a gzip member. Filters on the record type and other headers
+are handled while reading: a record's headers are parsed first, and the payload of a record
+that a filter drops is skipped. So are all payloads if the requested schema has no ``payload``
+column. Skipped payloads of plain files are never read; those of gzip files must be unpacked to
+find the next record, unless the member's header tells its length.
 
-Each record is a gzip member of its own, as usual for archives, so any gzip reader can unpack
-a file. The member's header also holds its length: a payload is skipped without unpacking it.
+``write.format("warc")`` adds records to a new folder, each as a gzip member that tells its
+length. It names the files of a successful write in a manifest. In a folder with a manifest only
+those are read, else all files named .warc or .warc.gz.
 
 Paths may lie in any file system that pyarrow knows.
 """
@@ -23,6 +25,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,7 +37,7 @@ from pyspark.sql.types import StructType
 
 from hammerprice.session import materialize, scratch_path
 
-SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
+SCHEMA = ("record_id string, record_type string, date string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes bigint, payload binary")
 _MANIFEST = "manifest.json"
 # Rows of a batch that the reader passes on, and about the bytes of their payloads.
@@ -44,8 +47,9 @@ _MEMBER = struct.Struct("<10sH2sHQ")
 _GZIP = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff"
 # Compressed bytes that are unpacked at a time.
 _PIECE = 1 << 11
-_HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
+_HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "date": "WARC-Date", "target_uri": "WARC-Target-URI",
             "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -53,7 +57,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcSource(DataSource):
-    """Options: ``path``, the folder of the archives."""
+    """Options: ``path``, an archive or a folder of archives."""
 
     @classmethod
     def name(cls) -> str:
@@ -97,8 +101,15 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         store, inside = _open(self.path)
-        with store.open_input_stream(f"{inside}/{_MANIFEST}") as file:
-            return [ArchiveFile(f"{self.path}/{name}") for name in json.loads(file.read())]
+        if store.get_file_info(inside).type == fs.FileType.File:
+            return [ArchiveFile(self.path)]
+        if store.get_file_info(f"{inside}/{_MANIFEST}").type == fs.FileType.File:
+            with store.open_input_stream(f"{inside}/{_MANIFEST}") as file:
+                names = json.loads(file.read())
+        else:
+            found = store.get_file_info(fs.FileSelector(inside, recursive=True))
+            names = sorted(f.path[len(inside):].lstrip("/") for f in found if f.path.endswith((".warc", ".warc.gz")))
+        return [ArchiveFile(f"{self.path}/{name}") for name in names]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         store, inside = _open(partition.path)
@@ -119,48 +130,118 @@ class WarcReader(DataSourceReader):
 
     def _records(self, file: pa.NativeFile) -> Iterator[dict]:
         """Headers of each record that passes the filters, and its payload if asked for."""
-        at, buffer, end = 0, b"", file.size()
-        start = 0  # where the buffer begins in the file
-
-        def have(a: int, b: int) -> bytes:
-            """Bytes a to b, from the buffer if it holds them."""
-            nonlocal buffer, start
-            if a < start or b > start + len(buffer):
-                file.seek(a)
-                buffer, start = file.read(max(b - a, 1 << 16)), a
-            return buffer[a - start:b - start]
-
-        def unpacked(a: int, b: int) -> Iterator[bytes]:
-            decoder = zlib.decompressobj(zlib.MAX_WBITS | 16)
-            for piece in range(a, b, _PIECE):
-                yield decoder.decompress(have(piece, min(piece + _PIECE, b)))
-
-        while at < end:
-            begin, at = at, at + _MEMBER.unpack(have(at, at + _MEMBER.size))[-1]
-            pieces = unpacked(begin, at)
-            headers, rest = _header_block(b"", pieces)
-            row = {n: headers.get(h) for n, h in _HEADERS.items()}
+        data = _Unpacked(file)
+        while data.next_record():
+            headers = _header_lines(data.block())
+            row = {n: headers.get(h.lower()) for n, h in _HEADERS.items()}
             row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
-            if any(row[n] not in values for n, values in self.wanted.items()):
-                continue
-            if "payload_bytes" in self.names or "payload" in self.names:
-                http, rest = _header_block(rest, pieces)
-                row["payload_bytes"] = int(http["Content-Length"])
-                if "payload" in self.names and row["record_type"] == "response":
-                    row["payload"] = b"".join([rest, *pieces])[:row["payload_bytes"]]
-                    if payload_digest(row["payload"]) != row["payload_digest"]:
-                        raise ValueError(f"payload of {row['record_id']} doesn't match its digest")
-            yield row
-
-
-def _header_block(data: bytes, pieces: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
-    """The header lines that ``data`` and the pieces after it begin with, and what was unpacked beyond them."""
-    while (close := data.find(b"\r\n\r\n")) < 0:
-        more = next(pieces, None)
-        if more is None:
-            raise ValueError("a record's headers have no end")
-        data += more
-    return dict(line.split(": ", 1) for line in data[:close].decode().split("\r\n")[1:]), data[close + 4:]
+            left = int(headers.get("content-length", 0))
+            if all(row[n] in values for n, values in self.wanted.items()):
+                if "payload_bytes" in self.names or "payload" in self.names:
+                    http = {}
+                    if headers.get("content-type", "").startswith("application/http"):
+                        block = data.block(left)
+                        http, left = _header_lines(block), left - len(block)
+                    # A revisit has no payload of its own, but may tell the length of the one that it refers to.
+                    revisit, told = row["record_type"] == "revisit", http.get("content-length", "")
+                    row["payload_bytes"] = (int(told) if told.isdecimal() else None) if revisit else left
+                    if "payload" in self.names and not revisit:
+                        row["payload"], left = data.take(left), 0
+                        if data.member_end and payload_digest(row["payload"]) != row["payload_digest"]:
+                            raise ValueError(f"payload of {row['record_id']} doesn't match its digest")
+                yield row
+            data.skip(left)
+
+
+class _Unpacked:
+    """The content of an archive file, read from front to back."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.size = file, file.size()
+        self.at = 0  # the file's first byte that isn't unpacked yet
+        self.ready = b""  # unpacked, but not taken yet
+        self.decoder = None
+        self.member_end: int | None = None  # where the next record begins, if this one's gzip header tells
+        self._window, self._start = b"", 0
+        self.packed = self._bytes(0, 2) == _GZIP[:2]
+
+    def _bytes(self, a: int, b: int) -> bytes:
+        """Bytes a to b of the file, from the last read if that has them."""
+        b = min(b, self.size)
+        if a < self._start or b > self._start + len(self._window):
+            self.file.seek(a)
+            self._window, self._start = self.file.read(max(b - a, 1 << 16)), a
+        return self._window[a - self._start:b - self._start]
+
+    def _more(self) -> bool:
+        """Unpacks another piece; false at the end of the file."""
+        if self.at >= self.size:
+            return False
+        if self.packed and self.decoder is None:
+            self.decoder = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            start = self._bytes(self.at, self.at + _MEMBER.size)
+            if start.startswith(_GZIP[:4]) and start[12:14] == b"ML":
+                self.member_end = self.at + _MEMBER.unpack(start)[-1]
+        piece = self._bytes(self.at, self.at + _PIECE)
+        self.at += len(piece)
+        if self.packed:
+            piece = self.decoder.decompress(piece)
+            if self.decoder.eof:
+                self.at -= len(self.decoder.unused_data)
+                self.decoder = None
+        self.ready += piece
+        return True
+
+    def next_record(self) -> bool:
+        """Goes to the next record, over the empty lines before it; false if there is none."""
+        if self.member_end:
+            self.at, self.ready, self.decoder, self.member_end = self.member_end, b"", None, None
+        while not (ready := self.ready.lstrip(b"\r\n\0")):
+            self.ready = b""
+            if not self._more():
+                return False
+        self.ready = ready
+        return True
+
+    def block(self, most: int | None = None) -> bytes:
+        """Header lines up to an empty one, that included; all of the ``most`` bytes if they have no empty line."""
+        searched = 0
+        while not (close := _BLANK_LINE.search(self.ready, searched, *([] if most is None else [most]))):
+            if most is not None and len(self.ready) >= most:
+                return self.take(most)
+            searched = max(0, len(self.ready) - 3)
+            if not self._more():
+                raise ValueError("a record's headers have no end")
+        return self.take(close.end())
+
+    def take(self, n: int) -> bytes:
+        parts = []
+        while n > 0:
+            if not self.ready and not self._more():
+                raise ValueError("the archive ends within a record")
+            parts.append(self.ready[:n])
+            self.ready = self.ready[n:]
+            n -= len(parts[-1])
+        return b"".join(parts)
+
+    def skip(self, n: int) -> None:
+        """Leaves out the rest of a record: unread in plain files, and in members that tell their length."""
+        if self.member_end:
+            return
+        if not self.packed and n > len(self.ready):
+            self.at, self.ready, n = self.at + n - len(self.ready), b"", 0
+        while n > 0:
+            n -= len(self.take(min(n, _BATCH_BYTES)))
+
+
+def _header_lines(block: bytes) -> dict[str, str]:
+    """Header values by lower-case name. Of repeated headers the first counts; an indented line continues the one before."""
+    lines = re.split(r"\r?\n", re.sub(r"\r?\n[ \t]+", " ", block.decode("utf-8", "replace")))[1:]
+    found: dict[str, str] = {}
+    for name, colon, value in (line.partition(":") for line in lines):
+        if colon:
+            found.setdefault(name.strip().lower(), value.strip())
+    return found
 
 
 class WarcWriter(DataSourceArrowWriter):
@@ -190,10 +271,14 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 def _record(row: dict) -> bytes:
-    """A response record with its payload, or a revisit record that has only the response's headers."""
+    """A response record with its payload, or a revisit record that has only the response's headers.
+
+    Without a ``date``, the time of writing is the record's date.
+    """
     payload = row["payload"] or b""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode()
-    headers = {"WARC-Type": row["record_type"], "WARC-Record-ID": row["record_id"], "WARC-Target-URI": row["target_uri"],
+    date = row.get("date") or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    headers = {"WARC-Type": row["record_type"], "WARC-Record-ID": row["record_id"], "WARC-Date": date, "WARC-Target-URI": row["target_uri"],
                "WARC-Refers-To": row["refers_to"], "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
                "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(http) + len(payload))}
     if row["record_type"] == "revisit":
