@@ -155,18 +155,26 @@ def train_and_register_model(spark: SparkSession, folder: str, variant: str = DE
     return train_and_register(spark, folder, variant, seed, draws=draws, folds=folds).registry_row
 
 
+def _store_unscored(spark: SparkSession, rejects: DataFrame, table_store: TableStore) -> None:
+    store_rejects(spark, rejects.select("stage", F.col("request_id").cast("string").alias("item"), "reason"), table_store.root)
+
+
 def score_with_version(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Prices by the version that each request names; the others are stored as rejects."""
     table_store, model_store = stores(spark, folder, root)
-    scored, _ = scoring.score_with_version(model_store, read_table(spark, folder, "request_bodies"),
+    scored, unscored = scoring.score_with_version(model_store, read_table(spark, folder, "request_bodies"),
                                            read_table(spark, folder, "market_quotes"), table_store.read("model_scores"))
+    _store_unscored(spark, unscored, table_store)
     return scored.select("request_id", "variant", "version", "prediction")
 
 
 def score_requests(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Prices by the best model of each request's path; requests that can't be priced are stored as rejects."""
     table_store, model_store = stores(spark, folder, root)
-    scored, _ = scoring.score_requests(model_store, read_table(spark, folder, "request_bodies"),
+    scored, unscored = scoring.score_requests(model_store, read_table(spark, folder, "request_bodies"),
                                        read_table(spark, folder, "valuation_responses"),
                                        read_table(spark, folder, "market_quotes"), table_store.read("model_scores"))
+    _store_unscored(spark, unscored, table_store)
     return scored
 
 

@@ -29,11 +29,11 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructF
 def store_rejects(spark: SparkSession, rejects: DataFrame, root: str | None = None) -> None:
     """Append (stage, item, reason) rows to the ``ingest_rejects`` of a store, as a committed batch of their own.
 
-    Without a ``root``, the store is the folder ``rejects`` of the shared folder.
+    Rows that an earlier run stored are left out. Without a ``root``, the store is the folder ``rejects`` of the shared folder.
     """
     store = TableStore(spark, root or os.path.join(shared_dir(spark), "rejects"))
     key = f"rejects-{uuid.uuid4().hex[:16]}"
-    store.write_batch("ingest_rejects", key, rejects)
+    store.write_batch("ingest_rejects", key, rejects.join(store.read("ingest_rejects"), ["stage", "item", "reason"], "left_anti"))
     store.commit(key)
 
 
