@@ -101,3 +101,11 @@ def test_top_k_matches_all_products(spark, monkeypatch):
         assert got[q] == [(i, -s) for s, i in scores]
     assert got[5010] == [(5001, 2 ** 63 - 1)]
     assert set(got) == {*range(0, 1100, 10), 5010}
+
+
+def test_vector_search_broadcasts_no_queries(spark):
+    """A small table of query blocks becomes a large one when every shard gets its own copy."""
+    rows = [(i, [float(i % 7), float(i % 11)]) for i in range(200)]
+    found = nearest.top_k(spark.createDataFrame(rows, "vec_id int, vector array<double>"), "vec_id % 10 = 0", 7)
+    assert found.count() == 140
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
