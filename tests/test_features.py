@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hammerprice.jobs import models
 from hammerprice.operators.features import PopulationScaler, SmoothedTargetEncoder
 
 
@@ -23,3 +24,20 @@ def test_population_scaler(spark):
     got = sorted((r["id"], r["xs"], r["cs"]) for r in model.transform(rows).collect())
     assert [round(x, 6) for _, x, _ in got] == [-1.224745, 0.0, 1.224745]
     assert [c for _, _, c in got] == [0.0, 0.0, 0.0]
+
+
+def test_feature_slots_join_the_training_rows_once(spark, small, monkeypatch):
+    """The encoders read a written table; otherwise each of their passes repeats the joins behind the rows."""
+    plans, pipeline = [], models.encoding_pipeline
+
+    class Watched:
+        def __init__(self, variant):
+            self.variant = variant
+
+        def fit(self, rows):
+            plans.append(rows._jdf.queryExecution().analyzed().toString())
+            return pipeline(self.variant).fit(rows)
+
+    monkeypatch.setattr(models, "encoding_pipeline", Watched)
+    assert models.assemble_features(spark, small).count() > 8
+    assert len(plans) == 1 and "Join" not in plans[0]
