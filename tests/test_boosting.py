@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -49,6 +51,23 @@ def test_best_split_is_the_best_of_all():
     assert gain == pytest.approx(max(best.values())) and left[1] + right[1] == 200
 
 
+def test_a_deep_tree_of_many_rows_grows_in_little_memory():
+    rng = np.random.default_rng(2)
+    codes = np.stack([rng.integers(0, n, 100_000) for n in (32, 32, 32, 32, 32, 32, 3, 4, 61)], 1).astype(np.uint8)
+    y, is_group = rng.normal(size=len(codes)) + codes[:, 0], np.arange(9) > 5
+    node = rng.integers(0, 50, len(codes))
+    for one, all_columns in zip(boosting.splits_by_column(codes, y, node, 50, is_group),
+                                boosting.best_splits(boosting.sum_codes(codes, y, node, 50, 61), is_group)):
+        assert np.array_equal(one, all_columns)
+    tracemalloc.start()
+    tree = boosting.grow(codes, y, 14, is_group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6
+    leaves = tree.place(codes, is_group)
+    assert (tree.column[leaves] == -1).all() and np.array_equal(np.bincount(leaves, minlength=len(tree.rows))[tree.column < 0], tree.rows[tree.column < 0])
+
+
 def test_large_nodes_grow_the_same_trees_as_small_ones(rows, layouts, monkeypatch):
     small = boosting.boost(rows, layouts, SHAPES, 10)
     monkeypatch.setattr(boosting, "NODE_ROWS", 60)
