@@ -79,6 +79,18 @@ def test_large_nodes_grow_the_same_trees_as_small_ones(rows, layouts, monkeypatc
         assert len(model.errors) == 11 and model.errors[10] < 0.5 * model.errors[0]
 
 
+def test_python_gets_one_block_of_rows_at_a_time(rows, layouts, monkeypatch):
+    class Watched(boosting._Pass):
+        def read(self, batches):
+            def single(batch):
+                assert batch.num_rows == 1
+                return batch
+            return super().read(map(single, batches))
+
+    monkeypatch.setattr(boosting, "_Pass", Watched)
+    assert len(boosting.boost(rows, layouts, SHAPES, 1)[0, 0].errors) == 2
+
+
 def test_models_do_not_depend_on_each_other(rows, layouts):
     together = boosting.boost(rows, layouts, SHAPES, 3)
     alone = boosting.boost(rows.where("part = 1"), layouts, SHAPES[1:], 3)
