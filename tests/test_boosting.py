@@ -108,3 +108,10 @@ def test_spark_scores_the_same_model(spark, rows, layouts):
     model.trees = []
     mean = boosting.spark_model(spark, model, layouts[0], 0.1, 4, 5, "label").transform(rows).select("prediction").distinct().collect()
     assert [r[0] for r in mean] == [pytest.approx(model.base)]
+
+
+def test_a_model_is_written_without_python_on_the_executors(spark, rows, layouts, monkeypatch):
+    model = boosting.boost(rows, layouts, SHAPES[:1], 1)[0, 0]
+    # Rows that are handed over as Python objects are pickled again by workers on the executors.
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", lambda *_: pytest.fail("needs Python workers"))
+    assert boosting.spark_model(spark, model, layouts[0], 0.3, 2, 5, "label").getNumTrees == 2
