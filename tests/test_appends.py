@@ -53,3 +53,14 @@ def test_cluster_without_shared_folder_is_refused():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_dir(Session)
+
+
+def test_stores_keep_their_books_without_python_on_the_executors(spark, small, monkeypatch):
+    root = session.scratch_path(spark, "store")
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", lambda *_: pytest.fail("needs Python workers"))
+    tables, saved = models.stores(spark, small, root)
+    tables.write_batch("model_scores", "first", tables.read("model_scores").limit(2))
+    tables.commit("first")
+    saved.link("a", "with_market", 1, "somewhere")
+    assert tables.batch("model_scores", "first").count() == 2 and tables.is_committed("first")
+    assert saved.resolved().first().artifact == "somewhere"
